@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fieldlens.functions import labels
 from fieldlens.operators import activity, approx, effectiveness, filters, sales
 from fieldlens.plans import presets, reports, territory
-from fieldlens.sources import tables
+from fieldlens.sources import export, snapshot, tables
 from fieldlens.sources.schema import normalize_calls, normalize_sales
 
 # The example selection of the filter jobs: one year and one brand of sales,
@@ -311,3 +311,27 @@ def territory_scorecards(spark: SparkSession, base_dir: str) -> DataFrame:
     return territory.territory_scorecards(
         load_workbooks(spark, base_dir), load_sales(spark, base_dir), load_calls(spark, base_dir)
     )
+
+
+# --- publishing and export ------------------------------------------------------------
+
+
+def export_scorecard_csv(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write the customer scorecard as one CSV file (by default in a new folder under the
+    session's shared folder) and return the rows read back from it."""
+    target = path or tables.new_run_dir(spark, "scorecard-csv")
+    return export.export_scorecard_csv(spark, customer_scorecard(spark, base_dir), target)
+
+
+def publish_snapshot(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Normalize both tables and publish them as the current snapshot under ``root``."""
+    target = root or tables.new_run_dir(spark, "snapshot")
+    return snapshot.publish_snapshot(spark, load_sales(spark, base_dir), load_calls(spark, base_dir), target)
+
+
+def replace_territory_snapshot(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Upsert each territory's latest export into the published sales table ``table``."""
+    target = table or tables.new_run_dir(spark, "territory-sales")
+    return snapshot.replace_territory_snapshot(
+        spark, load_sales(spark, base_dir), load_workbooks(spark, base_dir), target
+    )
