@@ -17,13 +17,32 @@ from pyspark.sql import functions as F
 # English month abbreviations, in calendar order, as used in 'Mon-yyyy' labels.
 ENGLISH_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-MONTH_LABEL_PATTERN = "^(" + "|".join(ENGLISH_MONTHS) + ")-[0-9]{4}$"
 CALL_DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
+def _month_numbers() -> Column:
+    pairs = []
+    for number, name in enumerate(ENGLISH_MONTHS, start=1):
+        pairs += [F.lit(name), F.lit(number)]
+    return F.create_map(*pairs)
+
+
 def month_start_from_label(label: Column) -> Column:
-    """First day of the month named by an English ``Mon-yyyy`` label, else null."""
-    return F.when(label.rlike(MONTH_LABEL_PATTERN), F.try_to_date(label, "MMM-yyyy"))
+    """First day of the month named by an English ``Mon-yyyy`` label, else null.
+
+    The label must be exactly a capitalised English abbreviation, a dash and
+    four digits. The month number is looked up and the date built with
+    ``make_date``, which is much cheaper per row than a pattern-based parse.
+    """
+    month = F.try_element_at(_month_numbers(), F.substring(label, 1, 3))
+    year = F.substring(label, 5, 4)
+    well_formed = (
+        (F.length(label) == 8)
+        & (F.substring(label, 4, 1) == F.lit("-"))
+        & year.rlike("^[0-9]{4}$")
+        & month.isNotNull()
+    )
+    return F.when(well_formed, F.make_date(year.cast("int"), month, F.lit(1)))
 
 
 def parse_call_timestamp(text: Column) -> Column:

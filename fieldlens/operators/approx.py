@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from fieldlens.operators.activity import coverage_pct
 from fieldlens.operators.effectiveness import classify_customers
 
-# Relative standard deviation of the distinct-count sketch. At 0.5%, a 2%
-# relative error is four standard deviations away.
-DISTINCT_RSD = 0.005
+# Relative standard deviation of the distinct-count sketch (2^15 registers). At 0.7%, a 2%
+# relative error is about three standard deviations away.
+DISTINCT_RSD = 0.007
 
 # Rank accuracy of the median summaries: the returned value's rank lies within
 # row_count / MEDIAN_ACCURACY of the middle rank.

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from fieldlens.functions.labels import format_euros, format_thousands
 from fieldlens.functions.rounding import ratio, round0, round1, round2
 from fieldlens.operators.common import as_double, exact_sum, pick_best, top_n
-from fieldlens.operators.sales import last_two_months
+from fieldlens.operators.sales import last_two_month_rows
 
 # Profile labels of customer_profiles.
 HIGH_POTENTIAL = "high_potential"
@@ -281,20 +281,17 @@ def visit_pressure(sales: DataFrame, calls: DataFrame, segment: str | None = Non
     ``calls`` counts every call to the customer, any date, or 0. Empty with
     fewer than two months. ``segment`` keeps one segment; ``None`` keeps all.
     """
-    pair = last_two_months(sales).where(F.col("prev_month").isNotNull())
-    scoped = sales.where(
-        F.col("segment").isNotNull() & F.col("customer").isNotNull() & F.col("month_start").isNotNull()
-    )
+    months = sales.where(F.col("month_start").isNotNull()).select("month_start").distinct()
+    pair = last_two_month_rows(months)
+    scoped = sales.where(F.col("segment").isNotNull() & F.col("customer").isNotNull())
     if segment is not None:
         scoped = scoped.where(F.col("segment") == F.lit(segment))
-    in_pair = scoped.join(
-        F.broadcast(pair),
-        (F.col("month_start") == F.col("last_month")) | (F.col("month_start") == F.col("prev_month")),
-    )
-    is_last = F.col("month_start") == F.col("last_month")
+    # A hash join on month against the two-row table keeps only the two months'
+    # lines before they are shuffled by customer.
+    in_pair = scoped.join(F.broadcast(pair), "month_start")
     sums = in_pair.groupBy("segment", "customer").agg(
-        exact_sum(F.when(is_last, F.col("net_sales"))).alias("last_total"),
-        exact_sum(F.when(~is_last, F.col("net_sales"))).alias("prev_total"),
+        exact_sum(F.when(F.col("is_last"), F.col("net_sales"))).alias("last_total"),
+        exact_sum(F.when(~F.col("is_last"), F.col("net_sales"))).alias("prev_total"),
     )
     return growth_with_calls(sums, customer_call_counts(calls))
 

@@ -78,12 +78,13 @@ def dense_month_grid(
 
 
 def _monthly_by_product(sales: DataFrame, measure: str) -> DataFrame:
-    months = sales.where(F.col("month_start").isNotNull()).select("month_start").distinct()
-    products = sales.where(F.col("product_group").isNotNull()).select("product_group").distinct()
-    cells = (
-        sales.where(F.col("month_start").isNotNull() & F.col("product_group").isNotNull())
-        .groupBy("month_start", "product_group")
-        .agg(as_double(exact_sum(measure)).alias(measure))
+    # One aggregate over every line, nulls included, feeds both axes and the
+    # cells; Spark computes its shuffle once and reuses it for all three.
+    everything = sales.groupBy("month_start", "product_group").agg(exact_sum(measure).alias(measure))
+    months = everything.where(F.col("month_start").isNotNull()).select("month_start").distinct()
+    products = everything.where(F.col("product_group").isNotNull()).select("product_group").distinct()
+    cells = everything.where(F.col("month_start").isNotNull() & F.col("product_group").isNotNull()).select(
+        "month_start", "product_group", as_double(measure).alias(measure)
     )
     return dense_month_grid(cells, months, products, "product_group", measure, F.lit(0.0))
 
@@ -102,6 +103,12 @@ def monthly_quantity_by_product(sales: DataFrame) -> DataFrame:
     return _monthly_by_product(sales, "quantity")
 
 
+def _newest_months(months: DataFrame) -> DataFrame:
+    """Distinct observed months numbered from the latest (k = 1); a set bounded by the calendar."""
+    newest_first = F.row_number().over(Window.orderBy(F.col("month_start").desc()))
+    return months.select("month_start", newest_first.alias("k"))
+
+
 def last_two_months(sales: DataFrame) -> DataFrame:
     """One row: ``last_month`` and ``prev_month``, the two latest observed months.
 
@@ -109,14 +116,22 @@ def last_two_months(sales: DataFrame) -> DataFrame:
     any month. Only distinct months meet in the final aggregate.
     """
     months = sales.where(F.col("month_start").isNotNull()).select("month_start").distinct()
-    newest_first = F.row_number().over(Window.orderBy(F.col("month_start").desc()))
-    ranked = months.select("month_start", newest_first.alias("k"))
-    return ranked.agg(
+    return _newest_months(months).agg(
         F.max(F.when(F.col("k") == 1, F.col("month_start"))).alias("last_month"),
         F.max(F.when(F.col("k") == 2, F.col("month_start"))).alias("prev_month"),
     )
 
 
+def last_two_month_rows(months: DataFrame) -> DataFrame:
+    """``(month_start, is_last)`` for the latest and previous observed month of the distinct
+    ``months``; no row with fewer than two months. At most two rows, so joins broadcast it."""
+    ranked = _newest_months(months).where(F.col("k") <= 2)
+    count = F.count(F.lit(1)).over(Window.partitionBy())
+    return ranked.select("month_start", (F.col("k") == 1).alias("is_last"), count.alias("n")).where(
+        F.col("n") == 2
+    ).select("month_start", "is_last")
+
+
 def latest_month_growth(sales_all: DataFrame) -> DataFrame:
     """Growth of total net sales between the last two observed months, unrounded.
 
@@ -164,21 +179,18 @@ def product_momentum(sales_all: DataFrame) -> DataFrame:
     Products sold only in the previous month are absent; empty with fewer than
     two months.
     """
-    pair = last_two_months(sales_all).where(F.col("prev_month").isNotNull())
-    in_pair = (
-        sales_all.where(F.col("product_group").isNotNull() & F.col("month_start").isNotNull())
-        .join(
-            F.broadcast(pair),
-            (F.col("month_start") == F.col("last_month")) | (F.col("month_start") == F.col("prev_month")),
-        )
-    )
-    is_last = F.col("month_start") == F.col("last_month")
+    # Per (month, product) totals over every line; the month axis comes from the
+    # same aggregate, so the table is scanned and shuffled once.
+    everything = sales_all.groupBy("month_start", "product_group").agg(exact_sum("net_sales").alias("total"))
+    months = everything.where(F.col("month_start").isNotNull()).select("month_start").distinct()
+    pair = last_two_month_rows(months)
+    in_pair = everything.where(F.col("product_group").isNotNull()).join(F.broadcast(pair), "month_start")
     per_product = (
         in_pair.groupBy("product_group")
         .agg(
-            exact_sum(F.when(is_last, F.col("net_sales"))).alias("last_total"),
-            exact_sum(F.when(~is_last, F.col("net_sales"))).alias("prev_total"),
-            F.max(is_last.cast("int")).alias("sold_last"),
+            exact_sum(F.when(F.col("is_last"), F.col("total"))).alias("last_total"),
+            exact_sum(F.when(~F.col("is_last"), F.col("total"))).alias("prev_total"),
+            F.max(F.col("is_last").cast("int")).alias("sold_last"),
         )
         .where(F.col("sold_last") == 1)
     )
