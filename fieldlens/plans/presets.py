@@ -26,7 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldlens.functions.rounding import ratio, round0, round1, round2
+from fieldlens.functions.rounding import ratio, round0, round2
 from fieldlens.operators.activity import coverage_pct
 from fieldlens.operators.common import as_double, exact_sum
 from fieldlens.operators.effectiveness import correlation_strength, growth_with_calls, pearson_r
@@ -60,14 +60,26 @@ def _matches(filters: tuple[tuple[str, str], ...]) -> Column:
     )
 
 
-def match_presets(cells: DataFrame, presets: DataFrame, filters: tuple[tuple[str, str], ...]) -> DataFrame:
+def presets_fit_broadcast(presets: DataFrame) -> bool:
+    """Whether the preset table is small enough to broadcast (counts its rows once)."""
+    return presets.count() <= PRESET_BROADCAST_LIMIT
+
+
+def match_presets(
+    cells: DataFrame,
+    presets: DataFrame,
+    filters: tuple[tuple[str, str], ...],
+    broadcast: bool | None = None,
+) -> DataFrame:
     """Pair each cell with every preset whose set filters it satisfies.
 
-    Returns the cell columns plus ``preset_id``. The preset table's row count
-    decides the plan (see the module docstring).
+    Returns the cell columns plus ``preset_id``. ``broadcast`` chooses the plan;
+    when it is not given, the preset table is counted to decide.
     """
     side = _preset_side(presets, filters)
-    if presets.count() <= PRESET_BROADCAST_LIMIT:
+    if broadcast is None:
+        broadcast = presets_fit_broadcast(presets)
+    if broadcast:
         matched = cells.join(F.broadcast(side), _matches(filters))
     else:
         matched = _match_by_pattern(cells, side, filters)
@@ -108,18 +120,20 @@ def preset_sales_kpis(presets: DataFrame, sales: DataFrame) -> DataFrame:
         exact_sum("net_sales").alias("s"), exact_sum("quantity").alias("q"), F.count(F.lit(1)).alias("n")
     )
     matched = match_presets(cells, presets, SALES_FILTERS)
-    totals = matched.groupBy("preset_id").agg(
-        exact_sum("s").alias("net_sales"), exact_sum("q").alias("units"), F.sum("n").alias("transactions")
+    # Totals and the top product both come from one (preset, product) aggregate.
+    by_product = matched.groupBy("preset_id", "product_group").agg(
+        exact_sum("s").alias("s"), exact_sum("q").alias("q"), F.sum("n").alias("n")
     )
-    by_product = (
-        matched.where(F.col("product_group").isNotNull())
-        .groupBy("preset_id", "product_group")
-        .agg(exact_sum("s").alias("s"))
+    per_preset = by_product.groupBy("preset_id").agg(
+        exact_sum("s").alias("net_sales"),
+        exact_sum("q").alias("units"),
+        F.sum("n").alias("transactions"),
+        F.min_by(
+            F.col("product_group"),
+            F.when(F.col("product_group").isNotNull(), F.struct(-F.col("s"), F.col("product_group"))),
+        ).alias("top_product"),
     )
-    top = by_product.groupBy("preset_id").agg(
-        F.min_by("product_group", F.struct(-F.col("s"), F.col("product_group"))).alias("top_product")
-    )
-    out = presets.select("preset_id").join(totals, "preset_id", "left").join(top, "preset_id", "left")
+    out = presets.select("preset_id").join(per_preset, "preset_id", "left")
     return out.select(
         "preset_id",
         F.coalesce(as_double("net_sales"), F.lit(0.0)).alias("net_sales"),
@@ -172,46 +186,57 @@ def preset_activity_kpis(presets: DataFrame, calls: DataFrame, sales_all: DataFr
     )
 
 
-def _sales_by_preset_customer(presets: DataFrame, sales: DataFrame) -> DataFrame:
+def _sales_by_preset_customer(presets: DataFrame, sales: DataFrame, broadcast: bool) -> DataFrame:
     cells = sales.groupBy(*_sales_dims(), "customer").agg(exact_sum("net_sales").alias("s"))
-    matched = match_presets(cells, presets, SALES_FILTERS)
+    matched = match_presets(cells, presets, SALES_FILTERS, broadcast)
     return matched.groupBy("preset_id", "customer").agg(exact_sum("s").alias("sales_total"))
 
 
-def _calls_by_preset_customer(presets: DataFrame, calls: DataFrame) -> DataFrame:
+def _calls_by_preset_customer(presets: DataFrame, calls: DataFrame, broadcast: bool) -> DataFrame:
     cells = calls.groupBy("month_label", "status", "customer").agg(F.count(F.lit(1)).alias("n"))
-    matched = match_presets(cells, presets, CALLS_FILTERS)
+    matched = match_presets(cells, presets, CALLS_FILTERS, broadcast)
     return matched.groupBy("preset_id", "customer").agg(F.sum("n").alias("calls"))
 
 
 def preset_correlation_kpis(presets: DataFrame, sales: DataFrame, calls: DataFrame) -> DataFrame:
     """Per preset, on its filtered sales and calls: customers analysed, those above the
-    global sales per call, the global sales per call itself, and the correlation."""
-    s = _sales_by_preset_customer(presets, sales)
-    c = _calls_by_preset_customer(presets, calls)
-    sales_total = s.groupBy("preset_id").agg(exact_sum("sales_total").alias("all_sales"))
-    calls_total = c.groupBy("preset_id").agg(F.sum("calls").alias("all_calls"))
+    global sales per call, the global sales per call itself, and the correlation.
+
+    Sales totals and call counts per (preset, customer), the null customer
+    included, meet in one full outer join. Both the preset totals and the
+    per-customer figures are read from that join with conditional aggregates,
+    so its inputs are computed once and reused.
+    """
+    small = presets_fit_broadcast(presets)
+    s = _sales_by_preset_customer(presets, sales, small).withColumnRenamed("customer", "s_customer")
+    c = _calls_by_preset_customer(presets, calls, small).withColumnRenamed("customer", "c_customer")
+    both = s.join(
+        c.withColumnRenamed("preset_id", "c_preset"),
+        (F.col("preset_id") == F.col("c_preset")) & F.col("s_customer").eqNullSafe(F.col("c_customer")),
+        "full",
+    ).select(
+        F.coalesce(F.col("preset_id"), F.col("c_preset")).alias("preset_id"),
+        F.coalesce(F.col("s_customer"), F.col("c_customer")).alias("customer"),
+        "sales_total",
+        "calls",
+    )
+    per_preset = both.groupBy("preset_id").agg(
+        exact_sum("sales_total").alias("all_sales"), F.sum("calls").alias("all_calls")
+    )
     overall = (
         presets.select("preset_id")
-        .join(sales_total, "preset_id", "left")
-        .join(calls_total, "preset_id", "left")
+        .join(per_preset, "preset_id", "left")
         .select("preset_id", F.coalesce(ratio(F.col("all_sales"), F.col("all_calls")), F.lit(0.0)).alias("global_roi"))
     )
-    roi = (
-        c.where(F.col("customer").isNotNull())
-        .join(s.where(F.col("customer").isNotNull()), ["preset_id", "customer"])
-        .select(
-            "preset_id",
-            "calls",
-            as_double("sales_total").alias("net_sales"),
-            round0(ratio(F.col("sales_total"), F.col("calls"))).alias("roi"),
-        )
-        .join(overall, "preset_id")
-    )
-    stats = roi.groupBy("preset_id").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.count_if(F.col("roi") > F.col("global_roi")).alias("above"),
-        pearson_r(F.col("calls").cast("double"), F.col("net_sales")).alias("r_raw"),
+    is_pair = F.col("customer").isNotNull() & F.col("sales_total").isNotNull() & F.col("calls").isNotNull()
+    roi = round0(ratio(F.col("sales_total"), F.col("calls")))
+    pair_calls = F.when(is_pair, F.col("calls").cast("double"))
+    pair_sales = F.when(is_pair, F.col("sales_total").cast("double"))
+    joined = both.join(F.broadcast(overall) if small else overall, "preset_id")
+    stats = joined.groupBy("preset_id").agg(
+        F.count_if(is_pair).alias("customers"),
+        F.count_if(is_pair & (roi > F.col("global_roi"))).alias("above"),
+        pearson_r(pair_calls, pair_sales).alias("r_raw"),
     )
     out = overall.join(stats, "preset_id", "left")
     r = F.when(F.col("customers") >= 3, round2(F.col("r_raw")))
@@ -228,12 +253,16 @@ def preset_visit_pressure(presets: DataFrame, sales: DataFrame, calls: DataFrame
     """``visit_pressure`` for every preset on its filtered sales and calls, kept to its focus segment.
 
     Each preset's two months are the latest two observed months of its own
-    filtered sales. Only cells in some preset's two months are matched again
+    filtered sales. Only lines of some preset's two months are matched again
     with their customers, so the per-customer work covers two months per preset.
     """
+    small = presets_fit_broadcast(presets)
     dated = sales.where(F.col("month_start").isNotNull())
     month_cells = dated.groupBy(*_sales_dims(), "month_start").agg(F.count(F.lit(1)).alias("n"))
-    preset_months = match_presets(month_cells, presets, SALES_FILTERS).select("preset_id", "month_start").distinct()
+    preset_months = (
+        match_presets(month_cells, presets, SALES_FILTERS, small).select("preset_id", "month_start").distinct()
+    )
+    # Each preset's months are bounded by the calendar, so its window stays small.
     newest = F.row_number().over(Window.partitionBy("preset_id").orderBy(F.col("month_start").desc()))
     ranked = preset_months.select("preset_id", "month_start", newest.alias("k")).where(F.col("k") <= 2)
     months_seen = F.max("k").over(Window.partitionBy("preset_id"))
@@ -242,6 +271,7 @@ def preset_visit_pressure(presets: DataFrame, sales: DataFrame, calls: DataFrame
         .where(F.col("months_seen") == 2)
         .select("preset_id", "month_start", (F.col("k") == 1).alias("is_last"))
     )
+    # Distinct months, bounded by the calendar: a broadcast semi-join prunes the lines.
     needed_months = with_pair.select("month_start").distinct()
     cells = (
         dated.where(F.col("segment").isNotNull() & F.col("customer").isNotNull())
@@ -249,14 +279,14 @@ def preset_visit_pressure(presets: DataFrame, sales: DataFrame, calls: DataFrame
         .groupBy(*_sales_dims(), "month_start", "customer")
         .agg(exact_sum("net_sales").alias("s"))
     )
-    matched = match_presets(cells, presets, SALES_FILTERS).join(with_pair, ["preset_id", "month_start"])
+    matched = match_presets(cells, presets, SALES_FILTERS, small).join(with_pair, ["preset_id", "month_start"])
     focus = presets.select("preset_id", "focus_segment")
-    in_focus = matched.join(focus, "preset_id").where(
+    in_focus = matched.join(F.broadcast(focus) if small else focus, "preset_id").where(
         F.col("focus_segment").isNull() | (F.col("segment") == F.col("focus_segment"))
     )
     sums = in_focus.groupBy("preset_id", "segment", "customer").agg(
         exact_sum(F.when(F.col("is_last"), F.col("s"))).alias("last_total"),
         exact_sum(F.when(~F.col("is_last"), F.col("s"))).alias("prev_total"),
     )
-    call_counts = _calls_by_preset_customer(presets, calls.where(F.col("customer").isNotNull()))
+    call_counts = _calls_by_preset_customer(presets, calls.where(F.col("customer").isNotNull()), small)
     return growth_with_calls(sums, call_counts, "preset_id")
