@@ -3,7 +3,8 @@
 The file is UTF-8 with a header line, no index column and numbers written in
 plain notation (no thousands separators, units or exponents), ordered by net
 sales descending then customer. Text is quoted where needed, with quotes
-doubled inside quoted text.
+doubled inside quoted text, and kept exactly (leading and trailing spaces
+included).
 
 The sort runs distributed; ``coalesce(1)`` then streams the sorted partitions,
 in order, into the single output file without gathering them in memory.
@@ -25,7 +26,16 @@ SCORECARD_CSV_SCHEMA = T.StructType(
     ]
 )
 
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# Spark trims spaces around values when writing CSV unless told not to; names
+# that differ only by a trailing space are different customers.
+_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def plain_number(amount: Column) -> Column:

@@ -60,12 +60,17 @@ def test_scorecard_csv(spark, scratch_dir):
 def test_csv_quotes_names(spark, scratch_dir):
     # Made-up customer names with a comma and quotes.
     card = spark.createDataFrame(
-        [('Pharmacie "du Centre", Lyon', 2, 12345678.5, 6172839.0, "standard")],
+        [
+            ('Pharmacie "du Centre", Lyon', 2, 12345678.5, 6172839.0, "standard"),
+            ("Pharmacie Nord ", 1, 10.0, 10.0, "standard"),
+            ("Pharmacie Nord", 1, 20.0, 20.0, "standard"),
+        ],
         "customer string, calls long, net_sales double, roi double, profile string",
     )
     path = os.path.join(scratch_dir, "quoted")
-    back = export.export_scorecard_csv(spark, card, path).first()
-    assert back.customer == 'Pharmacie "du Centre", Lyon' and back.net_sales == 12345678.5
+    back = {r.customer: r for r in export.export_scorecard_csv(spark, card, path).collect()}
+    assert set(back) == {'Pharmacie "du Centre", Lyon', "Pharmacie Nord ", "Pharmacie Nord"}
+    assert back['Pharmacie "du Centre", Lyon'].net_sales == 12345678.5
     text = open(os.path.join(path, [f for f in os.listdir(path) if f.endswith(".csv")][0]), encoding="utf-8").read()
     assert '"Pharmacie ""du Centre"", Lyon",2,12345678.5,6172839,standard' in text
 

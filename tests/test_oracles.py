@@ -1,4 +1,5 @@
-"""Each report job against its DuckDB statement, on the sf0.01 export tables.
+"""Each report job against its DuckDB statement, on the sf0.01 tables and on a copy
+with extra nulls, repeated rows and repeated keys.
 
 The statements recompute every report from the raw tables, with the ROI
 fan-outs written as literal row-level joins, so agreement checks the Spark
@@ -7,6 +8,8 @@ plans (pre-aggregation, null-safe joins, rounding) independently.
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from fieldlens import jobs
@@ -74,10 +77,15 @@ CASES = [
 ]
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables_dir(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_sql(spark, sf_medium, job, sql):
-    df = job(spark, sf_medium)
-    columns, expected = duckdb_rows(sf_medium, sql)
+def test_job_matches_sql(spark, tables_dir, job, sql):
+    df = job(spark, tables_dir)
+    columns, expected = duckdb_rows(tables_dir, sql)
     assert_same_rows(df.columns, df.collect(), columns, expected)
 
 
