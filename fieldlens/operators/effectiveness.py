@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.labels import format_euros, format_thousands
 from fieldlens.functions.rounding import ratio, round0, round1, round2
+from fieldlens.operators import quantiles
 from fieldlens.operators.common import as_double, exact_sum, pick_best, top_n
 from fieldlens.operators.sales import last_two_month_rows
 
@@ -66,10 +67,10 @@ def customer_roi(sales: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def exact_medians(roi: DataFrame, *group: str) -> DataFrame:
-    """Exact medians of calls and net sales (mean of the two middle values for an even count)."""
-    return roi.groupBy(*group).agg(
-        F.median(F.col("calls").cast("double")).alias("median_calls"),
-        F.median("net_sales").alias("median_sales"),
+    """Exact medians of calls and net sales per ``group`` (mean of the two middle values for an
+    even count), selected without gathering every customer in one task."""
+    return quantiles.exact_medians(
+        roi, {"median_calls": F.col("calls"), "median_sales": F.col("net_sales")}, *group
     )
 
 
@@ -97,9 +98,8 @@ def classify_customers(roi: DataFrame, medians: DataFrame, *group: str) -> DataF
 def customer_profiles(roi: DataFrame) -> DataFrame:
     """Classify ``customer_roi`` rows against the exact medians of calls and net sales.
 
-    The medians are one row, broadcast to every task. The exact median keeps
-    every distinct value in one aggregation buffer; ``approx_customer_profiles``
-    avoids that for very many customers.
+    The medians are one row, broadcast to every task; see ``quantiles`` for how
+    they are selected without gathering every customer in one task.
     """
     return classify_customers(roi, exact_medians(roi))
 
