@@ -7,19 +7,19 @@ median is selected in three distributed steps:
 1. a quantile sketch (``percentile_approx``, fixed memory per task) brackets the
    middle ranks between two observed values ``lo`` and ``hi``, using a margin
    far wider than the sketch's rank error;
-2. rows below ``lo`` are only counted;
-3. rows inside ``[lo, hi]`` are reduced to (value, count) pairs, a set bounded by
-   the margin, and ranked with a window to find the two middle values.
+2. rows above ``hi`` are dropped and rows below ``lo`` fall into one bucket that
+   is only counted, while rows inside ``[lo, hi]`` become (value, count) pairs,
+   a set bounded by the margin;
+3. a window over those few pairs finds the two middle values.
 
-The result equals the exact median (mean of the two middle values for an even
-count). Should the bracket ever miss the middle ranks, the query fails rather
-than returning a wrong value.
+Several columns share one pass: they are stacked into (column, value) rows and
+the median is taken per (group, column). The result equals the exact median
+(mean of the two middle values for an even count). Should the bracket ever
+miss the middle ranks, the query fails rather than returning a wrong value.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,57 +29,53 @@ SKETCH_ACCURACY = 100_000
 BRACKET = 0.001
 
 
-def _attach(df: DataFrame, stats: DataFrame, group: tuple[str, ...]) -> DataFrame:
-    if group:
-        return df.join(stats, list(group))
-    return df.crossJoin(F.broadcast(stats))
-
+def exact_medians(df: DataFrame, columns: dict[str, Column], *group: str) -> DataFrame:
+    """One row per ``group`` (exactly one row without a group) holding the median of each
+    of ``columns``, named by its key; null where there is no value."""
+    stacked = df.select(
+        *group,
+        F.explode(
+            F.array(*[F.struct(F.lit(name).alias("_which"), value.cast("double").alias("_x")) for name, value in columns.items()])
+        ).alias("_e"),
+    ).select(*group, "_e._which", "_e._x")
+    keys = [*group, "_which"]
+    rows = stacked.where(F.col("_x").isNotNull())
 
-def exact_median(df: DataFrame, value: Column, name: str, *group: str) -> DataFrame:
-    """One row per ``group`` (one row overall without a group): ``group..., name`` = the median of ``value``."""
-    x = value.cast("double")
-    rows = df.select(*group, x.alias("_x")).where(F.col("_x").isNotNull())
     bounds = F.percentile_approx("_x", [0.5 - BRACKET, 0.5 + BRACKET], SKETCH_ACCURACY)
-    stats = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), bounds.alias("_b")).select(
-        *group, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")
+    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), bounds.alias("_b")).select(
+        *keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")
     )
-    tagged = _attach(rows, stats, group)
-    below = tagged.groupBy(*group).agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_below"))
-    inside = (
-        tagged.where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
-        .groupBy(*group, "_x")
-        .agg(F.count(F.lit(1)).alias("_c"))
+    # Without a group, stats has one row per column: a proven bound, so broadcast it.
+    tagged = rows.join(stats if group else F.broadcast(stats), keys)
+    bucket = F.when(F.col("_x") >= F.col("_lo"), F.col("_x"))
+    counted = (
+        tagged.where(F.col("_x") <= F.col("_hi"))
+        .groupBy(*keys, bucket.alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
     )
-    by_value = Window.partitionBy(*group).orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = _attach(inside, _attach(below, stats, group), group) if group else inside.crossJoin(
-        F.broadcast(stats.crossJoin(below))
-    )
-    ranked = counted.select(
-        *group, "_x", "_c", "_n", "_below", (F.col("_below") + F.sum("_c").over(by_value) - F.col("_c")).alias("_first")
+    # The null bucket (rows below the bracket) sorts first, so each value's first
+    # rank is the count of every row before it.
+    running = Window.partitionBy(*keys).orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
+    ranked = counted.select(*keys, "_v", "_c", "_n", (F.sum("_c").over(running) - F.col("_c")).alias("_first"))
     k1 = F.floor((F.col("_n") - 1) / 2)
     k2 = F.floor(F.col("_n") / 2)
 
     def at(k: Column) -> Column:
-        return F.max(F.when((F.col("_first") <= k) & (k < F.col("_first") + F.col("_c")), F.col("_x")))
+        return F.max(F.when((F.col("_first") <= k) & (k < F.col("_first") + F.col("_c")), F.col("_v")))
 
-    picked = ranked.groupBy(*group).agg(at(k1).alias("_v1"), at(k2).alias("_v2"), F.first("_n").alias("_n"))
+    picked = ranked.where(F.col("_v").isNotNull()).groupBy(*keys).agg(at(k1).alias("_v1"), at(k2).alias("_v2"))
     found = F.col("_v1").isNotNull() & F.col("_v2").isNotNull()
-    median = (
-        F.when(F.coalesce(F.col("_n"), F.lit(0)) == 0, F.lit(None).cast("double"))
-        .when(found, F.col("_v1") + (F.col("_v2") - F.col("_v1")) * F.lit(0.5))
-        .otherwise(F.raise_error(F.lit("median bracket missed the middle ranks")).cast("double"))
+    median = F.when(found, F.col("_v1") + (F.col("_v2") - F.col("_v1")) * F.lit(0.5)).otherwise(
+        F.raise_error(F.lit("median bracket missed the middle ranks")).cast("double")
+    )
+    per_column = stats.select(*keys).join(picked, keys, "left").select(*keys, median.alias("_m"))
+    return per_column.groupBy(*group).agg(
+        *[F.max(F.when(F.col("_which") == F.lit(name), F.col("_m"))).alias(name) for name in columns]
     )
-    chosen = picked.select(*group, median.alias(name))
-    if group:
-        return chosen
-    # Without a group there is exactly one row, null when there is no value.
-    return chosen.agg(F.max(name).alias(name))
 
 
-def exact_medians(df: DataFrame, columns: dict[str, Column], *group: str) -> DataFrame:
-    """Several medians side by side, one row per ``group``."""
-    parts = [exact_median(df, value, name, *group) for name, value in columns.items()]
-    if group:
-        return reduce(lambda a, b: a.join(b, list(group), "full"), parts)
-    return reduce(lambda a, b: a.crossJoin(b), parts)
+def exact_median(df: DataFrame, value: Column, name: str, *group: str) -> DataFrame:
+    """The median of one column: ``group..., name``, one row per group."""
+    return exact_medians(df, {name: value}, *group)
