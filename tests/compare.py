@@ -45,10 +45,10 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_columns, spark_rows, oracle_columns, oracle_rows, ordered: bool = False):
-    assert list(spark_columns) == list(oracle_columns), (spark_columns, oracle_columns)
+def assert_same_rows(spark_columns, spark_rows, sql_columns, sql_rows, ordered: bool = False):
+    assert list(spark_columns) == list(sql_columns), (spark_columns, sql_columns)
     left = [tuple(_norm(v) for v in row) for row in spark_rows]
-    right = [tuple(_norm(v) for v in row) for row in oracle_rows]
+    right = [tuple(_norm(v) for v in row) for row in sql_rows]
     assert len(left) == len(right), f"{len(left)} rows against {len(right)}"
     if not ordered:
         left.sort()
