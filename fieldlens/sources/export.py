@@ -7,11 +7,16 @@ doubled inside quoted text, and kept exactly (leading and trailing spaces
 included).
 
 The sort runs distributed; ``coalesce(1)`` then streams the sorted partitions,
-in order, into the single output file without gathering them in memory.
+in order, into the single output file without gathering them in memory. Each
+export goes to its own versioned folder, so a new export supersedes the earlier
+ones without deleting them.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,11 +50,19 @@ def plain_number(amount: Column) -> Column:
     return F.when(trimmed == "-0", F.lit("0")).otherwise(trimmed)
 
 
+def _new_version() -> str:
+    # Zero-padded nanoseconds sort in time order; the suffix keeps concurrent exports apart.
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def export_scorecard_csv(spark: SparkSession, scorecard: DataFrame, path: str) -> DataFrame:
-    """Write ``scorecard`` to ``path`` as one CSV file, replacing any earlier export.
+    """Write ``scorecard`` as one CSV file in a new folder ``path/<version>``.
 
-    Returns the rows read back from the file.
+    The newest version supersedes every earlier export (``latest_export``);
+    nothing already under ``path`` is touched. Returns the rows read back from
+    the file just written.
     """
+    target = f"{path.rstrip('/')}/{_new_version()}"
     ordered = scorecard.orderBy(F.col("net_sales").desc(), F.col("customer").asc())
     text = ordered.select(
         "customer",
@@ -58,9 +71,17 @@ def export_scorecard_csv(spark: SparkSession, scorecard: DataFrame, path: str) -
         plain_number(F.col("roi")).alias("roi"),
         "profile",
     )
-    text.coalesce(1).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
-    return read_scorecard_csv(spark, path)
+    text.coalesce(1).write.mode("errorifexists").options(**_CSV_OPTIONS).csv(target)
+    return read_scorecard_csv(spark, target)
+
+
+def read_scorecard_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of one export folder."""
+    return spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").schema(SCORECARD_CSV_SCHEMA).csv(folder)
 
 
-def read_scorecard_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").schema(SCORECARD_CSV_SCHEMA).csv(path)
+def latest_export(spark: SparkSession, path: str) -> str:
+    """The folder of the newest export under ``path``."""
+    folders = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(f"{path.rstrip('/')}/*")
+    newest = folders.select(F.regexp_extract("path", r"/([^/]+)/[^/]+\.csv$", 1).alias("v")).agg(F.max("v")).first()[0]
+    return f"{path.rstrip('/')}/{newest}"

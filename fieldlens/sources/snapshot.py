@@ -13,6 +13,8 @@ Layout under the snapshot root::
     manifests/<version>/part-*.parquet   (version, sales_rows, call_rows, loaded_at)
 
 Old versions are kept; removing them is left to the storage's retention rules.
+The per-territory sales table follows the same rule: each upsert adds a version
+per territory, and readers take each territory's newest.
 """
 
 from __future__ import annotations
@@ -82,21 +84,27 @@ def territory_lines(sales: DataFrame, workbooks: DataFrame) -> DataFrame:
 
 
 def upsert_territory_lines(lines: DataFrame, table: str) -> None:
-    """Replace, territory by territory, the published lines with ``lines``.
+    """Publish ``lines`` as the new rows of every territory they cover.
 
-    Only the territories present in ``lines`` are overwritten (dynamic
-    partition overwrite), territories without a new export keep their rows,
-    and rerunning with the same input leaves the table unchanged.
+    Each upsert appends one new version per territory present in ``lines``
+    (``territory=<t>/version=<v>`` partitions); ``read_territory_table`` keeps
+    each territory's newest version. A territory's rows are thus replaced whole,
+    territories without a new export keep their rows, a rerun with the same
+    input publishes the same rows again, and nothing is ever deleted.
     """
-    (
-        lines.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("territory")
-        .parquet(table)
-    )
+    lines.withColumn("version", F.lit(_new_version())).write.mode("append").partitionBy(
+        "territory", "version"
+    ).parquet(table)
+
+
+def read_territory_table(spark: SparkSession, table: str) -> DataFrame:
+    """The published sales lines: each territory's newest version."""
+    published = spark.read.parquet(table)
+    newest = published.groupBy("territory").agg(F.max("version").alias("version"))
+    return published.join(newest, ["territory", "version"]).drop("version")
 
 
 def replace_territory_snapshot(spark: SparkSession, sales: DataFrame, workbooks: DataFrame, table: str) -> DataFrame:
     """Upsert each territory's current export into ``table`` and return its (row_seq, file_name, territory) rows."""
     upsert_territory_lines(territory_lines(sales, workbooks), table)
-    return spark.read.parquet(table).select("row_seq", "file_name", "territory")
+    return read_territory_table(spark, table).select("row_seq", "file_name", "territory")

@@ -8,11 +8,12 @@ state holds one entry per group (months x products, months x call types, or
 customers) and lives in the checkpoint folder; for very many customers run the
 session with the RocksDB state store provider.
 
-Results go to an upsert log: each micro-batch writes its changed groups into
-the ``batch_id=<n>`` partition of a Parquet table, overwriting that partition
-only. A batch replayed after a failure rewrites the same partition with the
-same rows, so restarts neither lose nor double-count anything. The current
-result is the latest row of every group (``read_current``).
+Results go to an upsert log: each micro-batch appends its changed groups,
+tagged with the batch id, to a Parquet table. The current result is the row of
+the latest batch for every group (``read_current``). A batch replayed after a
+failure starts from the same state and input, so it appends the same rows
+again; the reader's pick is unchanged, and restarts neither lose nor
+double-count anything. Nothing is ever deleted from the log.
 """
 
 from __future__ import annotations
@@ -29,13 +30,7 @@ from fieldlens.sources.schema import normalize_calls, normalize_sales
 
 def _upsert_batches(changes: DataFrame, table: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(table)
-        )
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
 
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if trigger:

@@ -46,15 +46,18 @@ def test_scorecard_csv(spark, scratch_dir):
     path = os.path.join(scratch_dir, "scorecard")
     back = export.export_scorecard_csv(spark, card, path)
     assert sorted(back.collect()) == sorted(card.collect())
-    files = [f for f in os.listdir(path) if f.endswith(".csv")]
+    first = export.latest_export(spark, path)
+    files = [f for f in os.listdir(first) if f.endswith(".csv")]
     assert len(files) == 1
-    with open(os.path.join(path, files[0]), encoding="utf-8") as handle:
+    with open(os.path.join(first, files[0]), encoding="utf-8") as handle:
         lines = handle.read().splitlines()
     assert lines[0] == "customer,calls,net_sales,roi,profile"
     assert lines[1:] == ["B,2,901,450,top_performer", "A,3,600,200,standard", "C,3,200,67,high_potential", "D,1,50,50,standard"]
-    # A second export replaces the first.
+    # A second export supersedes the first, which stays on disk untouched.
     export.export_scorecard_csv(spark, card.where("customer = 'B'"), path)
-    assert export.read_scorecard_csv(spark, path).count() == 1
+    newest = export.latest_export(spark, path)
+    assert newest != first and os.path.isdir(first)
+    assert export.read_scorecard_csv(spark, newest).count() == 1
 
 
 def test_csv_quotes_names(spark, scratch_dir):
@@ -71,7 +74,8 @@ def test_csv_quotes_names(spark, scratch_dir):
     back = {r.customer: r for r in export.export_scorecard_csv(spark, card, path).collect()}
     assert set(back) == {'Pharmacie "du Centre", Lyon', "Pharmacie Nord ", "Pharmacie Nord"}
     assert back['Pharmacie "du Centre", Lyon'].net_sales == 12345678.5
-    text = open(os.path.join(path, [f for f in os.listdir(path) if f.endswith(".csv")][0]), encoding="utf-8").read()
+    folder = export.latest_export(spark, path)
+    text = open(os.path.join(folder, [f for f in os.listdir(folder) if f.endswith(".csv")][0]), encoding="utf-8").read()
     assert '"Pharmacie ""du Centre"", Lyon",2,12345678.5,6172839,standard' in text
 
 
@@ -94,10 +98,11 @@ def test_territory_upsert(spark, scratch_dir):
     assert got == [(seq, "T1") for seq in range(7, 14)] + [(101, "T2"), (102, "T2")]
     # Rerunning changes nothing; a new T2 export replaces only T2.
     snapshot.replace_territory_snapshot(spark, normalize_sales(lines), books, table)
-    assert sorted((r.row_seq, r.territory) for r in spark.read.parquet(table).collect()) == got
+    current = snapshot.read_territory_table(spark, table)
+    assert sorted((r.row_seq, r.territory) for r in current.collect()) == got
     t2_only = normalize_sales(lines.where("file_name = 't2.xlsx'").limit(1))
     snapshot.upsert_territory_lines(snapshot.territory_lines(t2_only, books), table)
-    after = sorted((r.row_seq, r.territory) for r in spark.read.parquet(table).collect())
+    after = sorted((r.row_seq, r.territory) for r in snapshot.read_territory_table(spark, table).collect())
     assert after == [(seq, "T1") for seq in range(7, 14)] + [(101, "T2")]
 
 
