@@ -2,7 +2,7 @@
 
 Exact distinct counts shuffle every (customer) key, and exact medians gather
 every customer's value in one aggregation buffer. These variants keep a
-fixed-size sketch per task instead: HyperLogLog++ for distinct customers and
+fixed-size sketch per task instead: HyperLogLog for distinct customers and
 Greenwald-Khanna quantile summaries for medians, merged on the way to the
 final aggregate.
 """
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from fieldlens.operators.activity import coverage_pct
 from fieldlens.operators.effectiveness import classify_customers
 
-# Relative standard deviation of the distinct-count sketch (2^15 registers). At 0.7%, a 2%
-# relative error is about three standard deviations away.
-DISTINCT_RSD = 0.007
+# Buckets of the distinct-count sketch, as a power of two: 2^16 buckets give a relative
+# standard error of about 0.4%, so a 2% error is about five standard errors away.
+SKETCH_LG_K = 16
 
 # Rank accuracy of the median summaries: the returned value's rank lies within
 # row_count / MEDIAN_ACCURACY of the middle rank.
@@ -25,7 +25,11 @@ MEDIAN_ACCURACY = 10_000
 
 
 def approx_call_coverage(calls: DataFrame, sales_all: DataFrame) -> DataFrame:
-    """Exact call count; distinct called and sales customers estimated with HyperLogLog++."""
+    """Exact call count; distinct called and sales customers estimated with HyperLogLog sketches.
+
+    The sketches (Apache DataSketches HLL) have a fixed size per task and merge
+    across partitions, so no customer key is shuffled.
+    """
     tagged = calls.select(
         F.lit(True).alias("is_call"),
         F.col("customer").alias("call_customer"),
@@ -39,8 +43,8 @@ def approx_call_coverage(calls: DataFrame, sales_all: DataFrame) -> DataFrame:
     )
     counts = tagged.agg(
         F.count_if(F.col("is_call")).alias("calls"),
-        F.approx_count_distinct("call_customer", DISTINCT_RSD).alias("called_customers"),
-        F.approx_count_distinct("sales_customer", DISTINCT_RSD).alias("customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("call_customer", SKETCH_LG_K)).alias("called_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("sales_customer", SKETCH_LG_K)).alias("customers"),
     )
     return counts.select("calls", "called_customers", "customers", coverage_pct("called_customers", "customers"))
 
