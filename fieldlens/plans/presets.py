@@ -279,7 +279,17 @@ def preset_visit_pressure(presets: DataFrame, sales: DataFrame, calls: DataFrame
         .groupBy(*_sales_dims(), "month_start", "customer")
         .agg(exact_sum("net_sales").alias("s"))
     )
-    matched = match_presets(cells, presets, SALES_FILTERS, small).join(with_pair, ["preset_id", "month_start"])
+    if small:
+        # Each cell meets only the presets whose two months include the cell's month:
+        # a hash join on month (at most two rows per preset) with the filters as a residual test.
+        pair_presets = with_pair.withColumnRenamed("month_start", "_pair_month").join(
+            _preset_side(presets, SALES_FILTERS), "preset_id"
+        )
+        matched = cells.join(
+            F.broadcast(pair_presets), (F.col("month_start") == F.col("_pair_month")) & _matches(SALES_FILTERS)
+        ).drop("_pair_month", *[f"_p_{p}" for p, _ in SALES_FILTERS])
+    else:
+        matched = match_presets(cells, presets, SALES_FILTERS, small).join(with_pair, ["preset_id", "month_start"])
     focus = presets.select("preset_id", "focus_segment")
     in_focus = matched.join(F.broadcast(focus) if small else focus, "preset_id").where(
         F.col("focus_segment").isNull() | (F.col("segment") == F.col("focus_segment"))
