@@ -306,7 +306,8 @@ def correlation_report_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """All three reports with no filter set."""
-    return reports.dashboard_refresh(load_sales(spark, base_dir), load_calls(spark, base_dir), reports.FilterSelection())
+    nothing_set = reports.FilterSelection()
+    return reports.dashboard_refresh(load_sales(spark, base_dir), load_calls(spark, base_dir), nothing_set)
 
 
 # --- labels ---------------------------------------------------------------------------

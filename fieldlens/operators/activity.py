@@ -29,11 +29,12 @@ def call_coverage(calls: DataFrame, sales_all: DataFrame) -> DataFrame:
     Called customers need not buy, so coverage can exceed 100. Both tables feed
     one aggregate over their union, so no join is needed.
     """
+    no_name = F.lit(None).cast("string")
     tagged = calls.select(
-        F.lit(True).alias("is_call"), F.col("customer").alias("call_customer"), F.lit(None).cast("string").alias("sales_customer")
+        F.lit(True).alias("is_call"), F.col("customer").alias("call_customer"), no_name.alias("sales_customer")
     ).unionByName(
         sales_all.select(
-            F.lit(False).alias("is_call"), F.lit(None).cast("string").alias("call_customer"), F.col("customer").alias("sales_customer")
+            F.lit(False).alias("is_call"), no_name.alias("call_customer"), F.col("customer").alias("sales_customer")
         )
     )
     counts = tagged.agg(

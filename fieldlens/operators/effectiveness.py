@@ -195,9 +195,8 @@ def segment_roi(sales: DataFrame, calls: DataFrame) -> DataFrame:
             ),
         )
     )
-    return per_segment.select(
-        "segment", as_double("sales").alias("sales"), "calls", round0(ratio(F.col("sales"), F.col("calls"))).alias("roi")
-    )
+    roi = round0(ratio(F.col("sales"), F.col("calls")))
+    return per_segment.select("segment", as_double("sales").alias("sales"), "calls", roi.alias("roi"))
 
 
 def call_type_roi(sales: DataFrame, calls: DataFrame) -> DataFrame:
@@ -214,11 +213,12 @@ def call_type_roi(sales: DataFrame, calls: DataFrame) -> DataFrame:
     joined = counts.join(customer_sales_totals(sales), "customer", "left")
     per_type = joined.groupBy("call_type").agg(
         exact_sum(F.col("n") * F.col("sales_total")).alias("sales"),
-        F.coalesce(F.sum(F.when(F.col("customer").isNotNull(), F.col("n"))), F.lit(0).cast("long")).alias("calls"),
-    )
-    return per_type.select(
-        "call_type", as_double("sales").alias("sales"), "calls", round0(ratio(F.col("sales"), F.col("calls"))).alias("roi")
+        F.coalesce(F.sum(F.when(F.col("customer").isNotNull(), F.col("n"))), F.lit(0).cast("long")).alias(
+            "calls"
+        ),
     )
+    roi = round0(ratio(F.col("sales"), F.col("calls")))
+    return per_type.select("call_type", as_double("sales").alias("sales"), "calls", roi.alias("roi"))
 
 
 def roi_matrix(sales: DataFrame, calls: DataFrame) -> DataFrame:

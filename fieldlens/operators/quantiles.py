@@ -32,12 +32,10 @@ BRACKET = 0.001
 def exact_medians(df: DataFrame, columns: dict[str, Column], *group: str) -> DataFrame:
     """One row per ``group`` (exactly one row without a group) holding the median of each
     of ``columns``, named by its key; null where there is no value."""
-    stacked = df.select(
-        *group,
-        F.explode(
-            F.array(*[F.struct(F.lit(name).alias("_which"), value.cast("double").alias("_x")) for name, value in columns.items()])
-        ).alias("_e"),
-    ).select(*group, "_e._which", "_e._x")
+    entries = [
+        F.struct(F.lit(name).alias("_which"), value.cast("double").alias("_x")) for name, value in columns.items()
+    ]
+    stacked = df.select(*group, F.explode(F.array(*entries)).alias("_e")).select(*group, "_e._which", "_e._x")
     keys = [*group, "_which"]
     rows = stacked.where(F.col("_x").isNotNull())
 
