@@ -89,6 +89,23 @@ class FilterSelection:
     call_status: str | None = None
     focus_segment: str | None = None
 
+    @classmethod
+    def from_preset(cls, preset) -> FilterSelection:
+        """The selection saved in one ``filter_presets`` row (a ``Row`` or a mapping)."""
+        values = preset.asDict() if hasattr(preset, "asDict") else dict(preset)
+        return cls(
+            year=values.get("year"),
+            quarter=values.get("quarter_label"),
+            month=values.get("month_label"),
+            product=values.get("product_group"),
+            pack=values.get("product_pack"),
+            segment=values.get("segment"),
+            city=values.get("city"),
+            call_month=values.get("call_month"),
+            call_status=values.get("call_status"),
+            focus_segment=values.get("focus_segment"),
+        )
+
 
 def _as_rows(report: str, item: str, df: DataFrame, order: list[str] | None = None) -> DataFrame:
     """Serialize one result as (report, item, position, row) with each row as JSON."""

@@ -59,3 +59,10 @@ def test_refresh_matches_each_report(spark, selection):
     }
     for item, df in expected.items():
         assert _same(got.get(item, []), _as_json_rows(df)), item
+
+
+def test_selection_from_saved_preset():
+    # A made-up saved view.
+    preset = {"preset_id": 7, "title": "Gold 2024", "year": 2024, "segment": "Gold", "call_status": "Done"}
+    selection = reports.FilterSelection.from_preset(preset)
+    assert (selection.year, selection.segment, selection.call_status, selection.month) == (2024, "Gold", "Done", None)
