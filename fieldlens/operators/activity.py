@@ -46,6 +46,7 @@ def call_coverage(calls: DataFrame, sales_all: DataFrame) -> DataFrame:
 
 
 def coverage_pct(called: str, customers: str):
+    """``round1(called / customers * 100)`` as ``coverage_pct``, 0 when there are no customers."""
     return F.coalesce(round1(ratio(F.col(called), F.col(customers)) * F.lit(100.0)), F.lit(0.0)).alias(
         "coverage_pct"
     )

@@ -297,6 +297,8 @@ def visit_pressure(sales: DataFrame, calls: DataFrame, segment: str | None = Non
 
 
 def growth_with_calls(sums: DataFrame, call_counts: DataFrame, *group: str) -> DataFrame:
+    """Attach each customer's calls (0 when none) and ``round1`` growth from ``last_total`` and
+    ``prev_total`` (0 when ``prev_total <= 0``) to per (group, segment, customer) sums."""
     growth = F.when(
         F.col("prev_total") > 0,
         round1(
