@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.llm import quality, toxicity
+from fieldlens.llm import packing, quality, toxicity, vector_search, warc
 from fieldlens.llm.samples import fold
-from fieldlens.sources.tables import read_table
+from fieldlens.sources.tables import new_run_dir, read_table
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,3 +38,36 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("found.score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"),
         F.col("found.sentences").alias("toxic_sentences"),
     )
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of each document goes in training sequences of 2048 tokens."""
+    documents = read_table(spark, base_dir, "documents")
+    pieces = packing.tokenize(documents, packing.read_tokenizer())
+    slim = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(slim, packing.packing_tasks(documents))
+
+
+def top_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best partners, among all vectors, of every hundredth vector."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return vector_search.top_products(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, read them back and report every capture."""
+    pages = read_table(spark, base_dir, "pages")
+    folder = new_run_dir(spark, "archives")
+    warc.write_archives(pages, f"{folder}/warc", f"{folder}/revisits")
+    captures = warc.assemble(warc.read_records(spark, f"{folder}/warc", payloads=False)).select(
+        F.col("metadata.fields")["page-id"].cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        F.col("type").alias("record_type"),
+        "record_id",
+        "refers_to",
+    )
+    holders = captures.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("holder"))
+    return captures.drop("record_id").join(holders, "refers_to", "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("holder").alias("refers_to")
+    )

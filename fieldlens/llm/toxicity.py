@@ -30,7 +30,7 @@ SEPARATORS = SENTENCE_ENDS + b",;:\"'()[]{}<>|*_"
 #: Words sharing their first bytes share a weight besides their own, so inflected forms count.
 STEM_BYTES = 4
 #: Labelled documents used for training, at most.
-SAMPLE_DOCUMENTS = 8_000
+SAMPLE_DOCUMENTS = 5_000
 #: Words found in fewer training documents than this keep weight 0.
 MIN_DOCUMENTS = 8
 STEPS = 120
