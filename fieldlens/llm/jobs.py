@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.llm import packing, quality, toxicity, vector_search, warc
+from fieldlens.llm import packing, quality, text_links, toxicity, vector_links, vector_search, warc
 from fieldlens.llm.samples import fold
 from fieldlens.sources.tables import new_run_dir, read_table
 
@@ -59,7 +59,9 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_table(spark, base_dir, "pages")
     folder = new_run_dir(spark, "archives")
     warc.write_archives(pages, f"{folder}/warc", f"{folder}/revisits")
-    captures = warc.assemble(warc.read_records(spark, f"{folder}/warc", payloads=False)).select(
+    # The records without their payloads are small; written once, the archives are read once.
+    warc.read_records(spark, f"{folder}/warc", payloads=False).write.parquet(f"{folder}/records")
+    captures = warc.assemble(spark.read.parquet(f"{folder}/records")).select(
         F.col("metadata.fields")["page-id"].cast("long").alias("page_id"),
         "payload_bytes",
         "payload_digest",
@@ -71,3 +73,15 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     return captures.drop("record_id").join(holders, "refers_to", "left").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", F.col("holder").alias("refers_to")
     )
+
+
+def linked_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links, component and verdict of every vector among the near-duplicates of its label."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return vector_links.near_duplicates(vectors, new_run_dir(spark, "vector-links"))
+
+
+def linked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Component and verdict of every document among those sharing 85 % of three-word shingles."""
+    documents = read_table(spark, base_dir, "documents")
+    return text_links.near_duplicates(documents, new_run_dir(spark, "text-links"), words=3, percent=85)

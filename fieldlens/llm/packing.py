@@ -25,8 +25,8 @@ END_TOKEN = 0
 #: Documents packed together in one task. More fill sequences slightly better, fewer spread
 #: the work wider; with this many, about one sequence in a thousand could be saved.
 DOCUMENTS_PER_TASK = 40_000
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a Python worker remembers, twice over: the latest and those before them.
+REMEMBERED_WORDS = 800_000
 
 #: Characters at which str.split() cuts a text though tokenizers see no white space there.
 _OTHER_GAPS = ("\x1c", "\x1d", "\x1e", "\x1f")
@@ -42,25 +42,38 @@ class WordTokenizer:
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _word(self, word: str) -> bytes:
-        """Ids of a new word, from known parts where the tokenizer would cut it anyway."""
-        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
-            ids = self._find(word[:-1]) + self._find(word[-1])
-        elif word.isalpha() and "Σ" not in word and (lower := word.lower()) != word:
-            ids = self._find(lower)
-        else:
-            ids = self._encode(word)
+    def _find(self, word: str) -> bytes:
+        """Ids of a word, from known parts where the tokenizer would cut it anyway.
+
+        Words met once only are most of all words. So a form with a capital or a mark is
+        remembered only if its plain form was met before.
+        """
+        ids = self._known.get(word)
+        if ids is not None:
+            return ids
+        ids = self._older.get(word)
+        if ids is None:
+            if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
+                plain, mark = word[:-1], self._find(word[-1])
+            elif word.isalpha() and "Σ" not in word and word.lower() != word:
+                plain, mark = word.lower(), b""
+            else:
+                plain, mark = word, None
+            if mark is None:
+                ids = self._encode(word)
+            else:
+                repeated = plain in self._known
+                ids = self._find(plain) + mark
+                if not repeated:
+                    return ids
         self._known[word] = ids
         return ids
 
-    def _find(self, word: str) -> bytes:
-        found = self._known.get(word)
-        return self._word(word) if found is None else found
-
     def ids(self, text: str | None) -> bytes:
         """The text's token ids as little-endian unsigned 32-bit integers."""
         if not text:
@@ -68,12 +81,9 @@ class WordTokenizer:
         if any(gap in text for gap in _OTHER_GAPS):
             return self._encode(text)
         if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        known, words = self._known, text.split()
-        try:
-            return b"".join([known[word] for word in words])
-        except KeyError:
-            return b"".join([self._find(word) for word in words])
+            self._known, self._older = {}, self._known
+        known, find = self._known.get, self._find
+        return b"".join([known(word) or find(word) for word in text.split()])
 
 
 _tokenizers: dict[int, WordTokenizer] = {}
