@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.llm import packing, quality, text_links, toxicity, vector_links, vector_search, warc
+from fieldlens.llm import line_dedup, packing, quality, surrogates, text_links, toxicity, vector_links, vector_search, warc
 from fieldlens.llm.samples import fold
 from fieldlens.sources.tables import new_run_dir, read_table
 
@@ -85,3 +85,17 @@ def linked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Component and verdict of every document among those sharing 85 % of three-word shingles."""
     documents = read_table(spark, base_dir, "documents")
     return text_links.near_duplicates(documents, new_run_dir(spark, "text-links"), words=3, percent=85)
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one."""
+    documents = read_table(spark, base_dir, "documents")
+    shorter = line_dedup.remove_repeated_lines(documents, new_run_dir(spark, "line-dedup"))
+    return shorter.select("doc_id", "text", "removed_lines")
+
+
+def documents_with_surrogates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with personal data and secrets replaced, and the number of replacements."""
+    documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    replaced = surrogates.replace_entities(documents, "fieldlens", report="replacements")
+    return replaced.select("doc_id", "text", F.size("replacements").alias("n_replaced"))

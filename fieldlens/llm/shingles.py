@@ -12,6 +12,8 @@ from fieldlens.llm.wordhash import hash_words, mix
 SLOTS = 101
 BANDS = 25
 BAND_SLOTS = 4
+#: Bits of each slot kept for estimates.
+SLOT_BITS = 4
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -72,3 +74,21 @@ def band_keys(least: np.ndarray) -> np.ndarray:
     for place in range(BAND_SLOTS):
         keys = mix(keys * _STEP + least[:, place : BANDS * BAND_SLOTS : BAND_SLOTS])
     return keys.view(np.int64)
+
+
+def bit_planes(least: np.ndarray) -> np.ndarray:
+    """The last SLOT_BITS bits of all slots, bit by bit, each as two 64-bit integers.
+
+    Slots differ where any of their bits do, so a few bit operations count the slots in which
+    two signatures agree.
+    """
+    planes = np.zeros((len(least), SLOT_BITS, 128), np.uint8)
+    for bit in range(SLOT_BITS):
+        planes[:, bit, :SLOTS] = (least >> np.uint64(bit)) & np.uint64(1)
+    return np.packbits(planes.reshape(len(least), -1), axis=1).view(np.int64)
+
+
+def fewest_agreeing(similarity: float) -> int:
+    """Slots in which sets of this similarity agree at least, but for one pair in a million."""
+    agree = similarity + (1 - similarity) / (1 << SLOT_BITS)
+    return int(SLOTS * agree - 5 * np.sqrt(SLOTS * agree * (1 - agree)))

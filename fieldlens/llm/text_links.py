@@ -3,25 +3,26 @@
 Documents with equal shingle sets are one class from the start. Signatures are cut into bands,
 and classes that share a band's key are candidates. Of each key's classes the first is compared
 with all others; most groups of copies are joined by that alone. Where a key still holds
-several components, all its pairs across components are compared too, so no candidate link
-is lost and no pair within a component is ever listed.
+several components, the pairs across components whose signatures agree well enough are compared
+too, so no candidate link is lost and no pair within a component is ever listed.
 
 Documents without words are empty and link with nothing. Two sets as similar as the threshold
-share no band with a probability below one in 500,000.
+are missed with a probability of about one in 500,000.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.llm.components import components
-from fieldlens.llm.shingles import band_keys, shingle_sets, signatures
+from fieldlens.llm.shingles import SLOT_BITS, SLOTS, band_keys, bit_planes, fewest_agreeing, shingle_sets, signatures
 from fieldlens.llm.wordhash import batches_of
 
 SHINGLE_WORDS = 5
@@ -37,16 +38,18 @@ def _sketches(documents: DataFrame, words: int) -> DataFrame:
             texts = frame["text"].tolist()
             for low, high in batches_of(texts):
                 sets = shingle_sets(texts[low:high], words)
+                least = signatures(sets)
                 yield pd.DataFrame(
                     {
                         "doc_id": frame["doc_id"].iloc[low:high].to_numpy(),
                         "n_shingles": [len(part) for part in sets],
                         "digest": [hashlib.blake2b(part.tobytes(), digest_size=16).digest() for part in sets],
-                        "bands": list(band_keys(signatures(sets))),
+                        "bands": list(band_keys(least)),
+                        "planes": list(bit_planes(least)),
                     }
                 )
 
-    schema = "doc_id long, n_shingles long, digest binary, bands array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, bands array<long>, planes array<long>"
     return documents.select("doc_id", "text").where("doc_id is not null").mapInPandas(sketch, schema)
 
 
@@ -61,6 +64,15 @@ def _sets(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInPandas(build, "node long, shingles array<long>")
 
 
+def _agreeing(left: str, right: str) -> Column:
+    """Number of slots in which two signatures, given as bit planes, agree."""
+    differ = []
+    for half in range(2):
+        bits = [F.col(left)[2 * bit + half].bitwiseXOR(F.col(right)[2 * bit + half]) for bit in range(SLOT_BITS)]
+        differ.append(F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), bits)))
+    return F.lit(SLOTS) - differ[0] - differ[1]
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
@@ -83,11 +95,9 @@ def near_duplicates(documents: DataFrame, work_dir: str, words: int = SHINGLE_WO
         return spark.read.parquet(f"{work_dir}/{name}")
 
     sketches = written(_sketches(documents, words), "sketches")
-    classes = (
-        sketches.where("n_shingles > 0")
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
-    )
+    sketch = F.struct(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "bands", "planes")
+    classes = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min(sketch).alias("first")).select("digest", "first.*")
+    classes = written(classes, "classes")
     keyed = classes.select("node", "size", F.explode("bands").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes")).where("nodes > 1")
     buckets = written(keyed.join(shared.select("key", "pivot"), "key"), "buckets")
@@ -100,15 +110,18 @@ def near_duplicates(documents: DataFrame, work_dir: str, words: int = SHINGLE_WO
 
     placed = buckets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_buckets = written(placed.where("node <> pivot").join(mixed.select("key"), "key"), "open")
-    other = open_buckets.select("key", F.col("node").alias("b"), F.col("component").alias("other"), F.col("size").alias("size_b"))
-    alike = (F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * percent) & (F.col("component") < F.col("other"))
+    open_buckets = placed.where("node <> pivot").join(mixed.select("key"), "key").join(classes.select("node", "planes"), "node")
+    open_buckets = written(open_buckets.select("key", "node", "component", "planes"), "open")
+    other = open_buckets.select(
+        "key", F.col("node").alias("b"), F.col("component").alias("other"), F.col("planes").alias("other_planes")
+    )
+    alike = (F.col("component") < F.col("other")) & (_agreeing("planes", "other_planes") >= fewest_agreeing(percent / 100))
     rest = open_buckets.join(other, "key").where(alike).select(F.col("node").alias("a"), "b").distinct()
     more = written(_verified(rest, sets, percent), "links-across")
     joined = components(links.union(more), work_dir)
 
     of_class = classes.select("digest", "node").join(joined, "node", "left")
     of_class = of_class.select("digest", F.coalesce("component", "node").alias("component_id"))
-    labelled = sketches.drop("bands").join(of_class, "digest", "left")
+    labelled = sketches.drop("bands", "planes").join(of_class, "digest", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return labelled.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
