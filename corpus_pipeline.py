@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.llm import line_dedup, packing, quality, surrogates, text_links
+from fieldlens.llm.steps import written
 from fieldlens.sources.tables import new_run_dir, read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -62,6 +63,5 @@ def run(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "corpus")
     documents = read_table(spark, base_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, documents, base_dir).write.parquet(f"{folder}/{number}")
-        documents = spark.read.parquet(f"{folder}/{number}")
+        documents = written(stage(spark, documents, base_dir), f"{folder}/{number}")
     return documents

@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldlens.llm.steps import written
+
 
 def roots(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
     """Smallest node reachable from each of ``count`` nodes over the given links.
@@ -39,16 +41,11 @@ def components(links: DataFrame, work_dir: str) -> DataFrame:
     small-star), which ends with every node hanging directly under its component's smallest.
     Each round is written to a new folder under ``work_dir``, so a lost executor costs one round.
     """
-    spark = links.sparkSession
     folder = f"{work_dir}/components-{uuid.uuid4().hex}"
 
-    def written(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
     # A link runs from its larger node to its smaller one.
     link = F.struct(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    current = written(links.where("a <> b").select(link.alias("link")).select("link.*").distinct(), "start")
+    current = written(links.where("a <> b").select(link.alias("link")).select("link.*").distinct(), f"{folder}/start")
     state, step = None, 0
     while True:
         both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -57,7 +54,7 @@ def components(links: DataFrame, work_dir: str) -> DataFrame:
         hung = larger.join(lowest, "a").select(F.col("node").alias("a"), F.col("low").alias("b")).distinct()
         lowest = hung.groupBy("a").agg(F.min("b").alias("low"))
         moved = hung.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        current = written(moved.union(lowest.select("a", F.col("low").alias("b"))).distinct(), f"round-{step}")
+        current = written(moved.union(lowest.select("a", F.col("low").alias("b"))).distinct(), f"{folder}/round-{step}")
         # Two rounds with the same links are the end; equal sums and counts stand for that.
         now = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:

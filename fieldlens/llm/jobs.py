@@ -6,11 +6,14 @@ toxic), ``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, h
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.llm import line_dedup, packing, quality, surrogates, text_links, toxicity, vector_links, vector_search, warc
+from fieldlens.llm import line_dedup, packing, pieces, quality, surrogates, text_links, toxicity, vector_links, vector_search, warc
 from fieldlens.llm.samples import fold
+from fieldlens.llm.steps import written
 from fieldlens.sources.tables import new_run_dir, read_table
 
 
@@ -60,8 +63,8 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "archives")
     warc.write_archives(pages, f"{folder}/warc", f"{folder}/revisits")
     # The records without their payloads are small; written once, the archives are read once.
-    warc.read_records(spark, f"{folder}/warc", payloads=False).write.parquet(f"{folder}/records")
-    captures = warc.assemble(spark.read.parquet(f"{folder}/records")).select(
+    records = written(warc.read_records(spark, f"{folder}/warc", payloads=False), f"{folder}/records")
+    captures = warc.assemble(records).select(
         F.col("metadata.fields")["page-id"].cast("long").alias("page_id"),
         "payload_bytes",
         "payload_digest",
@@ -99,3 +102,11 @@ def documents_with_surrogates(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
     replaced = surrogates.replace_entities(documents, "fieldlens", report="replacements")
     return replaced.select("doc_id", "text", F.size("replacements").alias("n_replaced"))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SentencePiece ids of every document and whether they decode to its text."""
+    vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = pieces.encode(F.col("text"), vocabulary).alias("encoded")
+    documents = read_table(spark, base_dir, "documents").select("doc_id", encoded)
+    return documents.select("doc_id", "encoded.ids", "encoded.decodes")

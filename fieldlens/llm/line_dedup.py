@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldlens.llm.steps import written
 from fieldlens.llm.wordhash import batches_of, hash_words, mix
 
 #: Lines sharing at least this percentage of their joint words match.
@@ -50,8 +51,8 @@ def _word_counts(documents: DataFrame) -> np.ndarray:
     return counts
 
 
-def _lines(documents: DataFrame, percent: int) -> DataFrame:
-    """Every line with words: its distinct words from rare to common, and those of its prefix."""
+def _lines(documents: DataFrame) -> DataFrame:
+    """Every line with words, and its distinct words as 32-bit hashes from rare to common."""
     ranks = np.argsort(np.argsort(_word_counts(documents), kind="stable"), kind="stable").astype(np.uint64)
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -70,39 +71,40 @@ def _lines(documents: DataFrame, percent: int) -> DataFrame:
                     continue
                 first = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
                 sizes = np.diff(np.r_[first, len(word)])
-                tokens = word.view(np.int64)
                 doc = np.repeat(frame["doc_id"].iloc[low:high].to_numpy(), [len(lines) for lines in parts])
                 place = np.concatenate([np.arange(len(lines)) for lines in parts])
-                prefix = sizes - (sizes * percent + 99) // 100 + 1
                 yield pd.DataFrame(
                     {
                         "doc_id": doc[line[first]],
                         "line": place[line[first]],
                         "size": sizes,
                         "digest": mix(np.add.reduceat(mix(word), first)).view(np.int64),
-                        "words": np.split(tokens, first[1:]),
-                        "prefix": [tokens[at : at + length] for at, length in zip(first, prefix)],
+                        "words": np.split(word.astype(np.uint32).view(np.int32), first[1:]),
                     }
                 )
 
-    schema = "doc_id long, line int, size int, digest long, words array<long>, prefix array<long>"
+    schema = "doc_id long, line int, size int, digest long, words array<int>"
     return documents.select("doc_id", "text").where("doc_id is not null").mapInPandas(split, schema)
 
 
 def _can_match(a: str, b: str, percent: int) -> Column:
-    """Length and positional filter for lines ``a`` and ``b`` at their first shared word."""
+    """Length and positional filter for entries ``a`` and ``b`` at their first shared word."""
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
     shared = F.least(size_a - F.col(f"{a}.place"), size_b - F.col(f"{b}.place"))
     similar = F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent
     return similar & (shared * (100 + percent) >= (size_a + size_b) * percent)
 
 
+def _at(entry: str) -> Column:
+    return F.struct(F.col(f"{entry}.doc_id"), F.col(f"{entry}.line"))
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """Digests of the lines of ``pairs`` (later, earlier) that match."""
-    used = pairs.select(F.explode(F.array("later", "earlier")).alias("digest")).distinct()
-    words = lines.select("digest", "words").join(used, "digest").dropDuplicates(["digest"])
-    left = words.select(F.col("digest").alias("later"), F.col("words").alias("left"))
-    right = words.select(F.col("digest").alias("earlier"), F.col("words").alias("right"))
+    """The later lines of ``pairs`` (later, earlier) that match on all words."""
+    used = pairs.select(F.explode(F.array("later", "earlier")).alias("at")).distinct().select("at.*")
+    words = lines.join(used, ["doc_id", "line"]).select(F.struct("doc_id", "line").alias("at"), "words")
+    left = words.select(F.col("at").alias("later"), F.col("words").alias("left"))
+    right = words.select(F.col("at").alias("earlier"), F.col("words").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
     joint = F.size("left") + F.size("right") - common
     return pairs.join(left, "later").join(right, "earlier").where(common * 100 >= joint * percent).select("later").distinct()
@@ -113,37 +115,33 @@ def remove_repeated_lines(documents: DataFrame, work_dir: str, percent: int = PE
 
     ``work_dir`` is a new folder for intermediate tables.
     """
-    spark = documents.sparkSession
-
-    def written(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{work_dir}/{name}")
-        return spark.read.parquet(f"{work_dir}/{name}")
-
-    lines = written(_lines(documents, percent), "lines")
-    earliest = F.min(F.struct("doc_id", "line", "size", "prefix")).alias("first")
-    classes = written(lines.groupBy("digest").agg(earliest, F.count("*").alias("copies")), "classes")
-
-    start = F.struct("first.doc_id", "first.line").alias("start")
-    words = classes.select("digest", start, "first.size", F.posexplode("first.prefix").alias("place", "word"))
-    entry = words.select("word", F.struct("start", "digest", "size", "place").alias("entry"))
-    entries = written(entry, "prefixes")
+    lines = written(_lines(documents), f"{work_dir}/lines")
+    prefix = F.slice("words", F.lit(1), F.col("size") - F.ceil(F.col("size") * percent / 100).cast("int") + 1)
+    earliest = F.min(F.struct("doc_id", "line", "size", prefix.alias("prefix"))).alias("first")
+    classes = lines.groupBy("digest").agg(earliest, F.count("*").alias("copies")).select("digest", "copies", "first.*")
+    classes = written(classes, f"{work_dir}/classes")
+
+    entry = F.struct("doc_id", "line", "size", "place").alias("entry")
+    entries = classes.select("doc_id", "line", "size", F.posexplode("prefix").alias("place", "word")).select("word", entry)
     heads = entries.groupBy("word").agg(F.min("entry").alias("head"), F.count("*").alias("lines")).where("lines > 1")
-    shared = entries.join(heads, "word")
-    to_head = shared.where((F.col("entry.digest") != F.col("head.digest")) & _can_match("entry", "head", percent))
-    pairs = written(to_head.select(F.col("entry.digest").alias("later"), F.col("head.digest").alias("earlier")).distinct(), "pairs-head")
-    matched = written(_verified(pairs, lines, percent), "matched-head")
+    to_head = entries.join(heads, "word").where((_at("entry") != _at("head")) & _can_match("entry", "head", percent))
+    pairs = written(to_head.select(_at("entry").alias("later"), _at("head").alias("earlier")).distinct(), f"{work_dir}/pairs-head")
+    matched = written(_verified(pairs, lines, percent).select("later.*"), f"{work_dir}/matched-head")
 
-    unmatched = entries.join(matched.select(F.col("later").alias("digest")), F.col("entry.digest") == F.col("digest"), "left_anti")
+    unmatched = classes.join(matched, ["doc_id", "line"], "left_anti")
+    later = unmatched.select("doc_id", "line", "size", F.posexplode("prefix").alias("place", "word")).select("word", entry)
     before = entries.select("word", F.col("entry").alias("other"))
-    is_later = F.col("other.start") < F.col("entry.start")
-    pairs = unmatched.join(before, "word").where(is_later & _can_match("entry", "other", percent))
-    pairs = written(pairs.select(F.col("entry.digest").alias("later"), F.col("other.digest").alias("earlier")).distinct(), "pairs")
-    matched = matched.union(_verified(pairs, lines, percent)).distinct().select(F.col("later").alias("digest"), F.lit(True).alias("matched"))
+    pairs = later.join(before, "word").where((_at("other") < _at("entry")) & _can_match("entry", "other", percent))
+    pairs = written(pairs.select(_at("entry").alias("later"), _at("other").alias("earlier")).distinct(), f"{work_dir}/pairs")
+    matched = written(matched.union(_verified(pairs, lines, percent).select("later.*")), f"{work_dir}/matched")
 
-    verdicts = classes.select("digest", start, "copies").join(matched, "digest", "left").where("copies > 1 or matched")
+    found = matched.distinct().withColumn("matched", F.lit(True))
+    verdicts = classes.select("digest", "doc_id", "line", "copies").join(found, ["doc_id", "line"], "left")
+    verdicts = verdicts.where("copies > 1 or matched").select("digest", "matched", F.struct("doc_id", "line").alias("first"))
     repeated = lines.select("digest", "doc_id", "line").join(verdicts, "digest")
-    repeated = repeated.where(F.col("matched") | (F.struct("doc_id", "line") != F.col("start")))
-    per_document = written(repeated.groupBy("doc_id").agg(F.collect_set("line").alias("repeated lines")), "removed")
+    repeated = repeated.where(F.col("matched") | (F.struct("doc_id", "line") != F.col("first")))
+    per_document = repeated.groupBy("doc_id").agg(F.collect_set("line").alias("repeated lines"))
+    per_document = written(per_document, f"{work_dir}/removed")
 
     kept = F.filter(F.split("text", "\n", -1), lambda _, place: ~F.array_contains("repeated lines", place))
     has_some = F.col("repeated lines").isNotNull()

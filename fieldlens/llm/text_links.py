@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.llm.components import components
 from fieldlens.llm.shingles import SLOT_BITS, SLOTS, band_keys, bit_planes, fewest_agreeing, shingle_sets, signatures
+from fieldlens.llm.steps import written
 from fieldlens.llm.wordhash import batches_of
 
 SHINGLE_WORDS = 5
@@ -88,36 +89,30 @@ def near_duplicates(documents: DataFrame, work_dir: str, words: int = SHINGLE_WO
     ``component_id`` is the smallest doc_id reachable over links; that document is kept.
     ``work_dir`` is a new folder for intermediate tables.
     """
-    spark = documents.sparkSession
-
-    def written(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{work_dir}/{name}")
-        return spark.read.parquet(f"{work_dir}/{name}")
-
-    sketches = written(_sketches(documents, words), "sketches")
+    sketches = written(_sketches(documents, words), f"{work_dir}/sketches")
     sketch = F.struct(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "bands", "planes")
     classes = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min(sketch).alias("first")).select("digest", "first.*")
-    classes = written(classes, "classes")
+    classes = written(classes, f"{work_dir}/classes")
     keyed = classes.select("node", "size", F.explode("bands").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes")).where("nodes > 1")
-    buckets = written(keyed.join(shared.select("key", "pivot"), "key"), "buckets")
-    sources = written(buckets.select(F.col("node").alias("doc_id")).distinct(), "candidates")
-    sets = written(_sets(documents.join(sources, "doc_id"), words).dropDuplicates(["node"]), "sets")
+    buckets = written(keyed.join(shared.select("key", "pivot"), "key"), f"{work_dir}/buckets")
+    sources = written(buckets.select(F.col("node").alias("doc_id")).distinct(), f"{work_dir}/candidates")
+    sets = written(_sets(documents.join(sources, "doc_id"), words).dropDuplicates(["node"]), f"{work_dir}/sets")
 
     first = buckets.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    links = written(_verified(first, sets, percent), "links-to-first")
+    links = written(_verified(first, sets, percent), f"{work_dir}/links-to-first")
     joined = components(links, work_dir)
 
     placed = buckets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_buckets = placed.where("node <> pivot").join(mixed.select("key"), "key").join(classes.select("node", "planes"), "node")
-    open_buckets = written(open_buckets.select("key", "node", "component", "planes"), "open")
+    open_buckets = written(open_buckets.select("key", "node", "component", "planes"), f"{work_dir}/open")
     other = open_buckets.select(
         "key", F.col("node").alias("b"), F.col("component").alias("other"), F.col("planes").alias("other_planes")
     )
     alike = (F.col("component") < F.col("other")) & (_agreeing("planes", "other_planes") >= fewest_agreeing(percent / 100))
     rest = open_buckets.join(other, "key").where(alike).select(F.col("node").alias("a"), "b").distinct()
-    more = written(_verified(rest, sets, percent), "links-across")
+    more = written(_verified(rest, sets, percent), f"{work_dir}/links-across")
     joined = components(links.union(more), work_dir)
 
     of_class = classes.select("digest", "node").join(joined, "node", "left")

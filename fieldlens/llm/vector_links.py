@@ -21,10 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.llm.components import components, roots
+from fieldlens.llm.steps import written
 
 THRESHOLD = 0.93
-#: Distinct directions of a label per pivot, and per side of a tile.
-CELL_ROWS = 8_192
+#: Distinct directions of a label per pivot.
+CELL_ROWS = 2_048
+#: Distinct directions of a label per side of a tile.
+TILE_ROWS = 16_384
 #: Pivots over all labels, about; bounds what every task is sent.
 MOST_PIVOTS = 1_024
 
@@ -57,32 +60,33 @@ def _matrix(units: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(units)).reshape(len(units), -1)
 
 
-def _pivots(directions: DataFrame) -> dict[tuple[int, int], tuple[int, np.ndarray]]:
-    """Tiles a side and pivots of the largest labels, keyed by label and vector size.
+def _pivots(directions: DataFrame) -> tuple[dict[tuple[int, int], tuple[int, np.ndarray | None]], int]:
+    """Tiles a side and pivots of large labels, by label and vector size; tiles of all others.
 
-    At most MOST_PIVOTS labels are divided; the others still get tiles by the same rule as they
-    are searched, since their sizes stay below the smallest divided one.
+    At most MOST_PIVOTS labels get pivots. No other label is larger than the smallest of them,
+    so its tiles serve the others as well.
     """
     key = ["label", F.octet_length("unit").alias("bytes")]
     large = directions.groupBy(*key).count().where(F.col("count") > CELL_ROWS).orderBy(F.desc("count"), "label", "bytes")
     sizes = {(row.label, row.bytes): row["count"] for row in large.limit(MOST_PIVOTS).collect()}
     if not sizes:
-        return {}
+        return {}, 1
     share = min(1.0, MOST_PIVOTS * CELL_ROWS / sum(sizes.values())) / CELL_ROWS
     chosen = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40)) < int(share * (1 << 40))
     sample = directions.where(chosen).limit(4 * MOST_PIVOTS).toArrow().to_pandas()
     groups = {key: _matrix(part["unit"]) for key, part in sample.groupby(["label", sample["unit"].map(len)])}
-    return {key: (-(-size // CELL_ROWS), groups.get(key)) for key, size in sizes.items()}
+    plans = {key: (-(-size // TILE_ROWS), groups.get(key)) for key, size in sizes.items()}
+    return plans, -(-min(sizes.values()) // TILE_ROWS) if len(sizes) == MOST_PIVOTS else 1
 
 
 def _spread(directions: DataFrame, reach: float) -> DataFrame:
     """Every direction in each tile where it is searched for (home) or may be found."""
-    plans = _pivots(directions)
+    plans, usual = _pivots(directions)
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for key, part in frame.groupby(["label", frame["unit"].map(len)], sort=False):
-                tiles, pivots = plans.get(key, (1, None))
+                tiles, pivots = plans.get(key, (usual, None))
                 home, member = np.zeros(len(part), np.int64), np.ones((len(part), 1), bool)
                 if pivots is not None:
                     away = np.sqrt(np.maximum(2 - 2 * _matrix(part["unit"]) @ pivots.T, 0))
@@ -133,19 +137,15 @@ def near_duplicates(vectors: DataFrame, work_dir: str, threshold: float = THRESH
     vec_id reachable over links, and one vector of each component is kept. ``work_dir`` is a new
     folder for intermediate tables.
     """
-    spark = vectors.sparkSession
-    _unit_vectors(vectors).write.parquet(f"{work_dir}/units")
-    units = spark.read.parquet(f"{work_dir}/units")
+    units = written(_unit_vectors(vectors), f"{work_dir}/units")
     grouped = units.groupBy("label", "unit").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    grouped.select("vec_id", "label", "unit", "copies").write.parquet(f"{work_dir}/directions")
-    directions = spark.read.parquet(f"{work_dir}/directions")
+    directions = written(grouped.select("vec_id", "label", "unit", "copies"), f"{work_dir}/directions")
 
     tiles = _spread(directions, float(np.sqrt(2 - 2 * threshold)))
     linked = tiles.groupBy("label", F.octet_length("unit"), "cell", "above", "across").applyInPandas(
         lambda tile: _link_tile(tile, threshold), "vec_id long, links long, root long"
     )
-    linked.where("links > 0 or vec_id <> root").write.parquet(f"{work_dir}/links")
-    linked = spark.read.parquet(f"{work_dir}/links")
+    linked = written(linked.where("links > 0 or vec_id <> root"), f"{work_dir}/links")
 
     reached = components(linked.select(F.col("vec_id").alias("a"), F.col("root").alias("b")), work_dir)
     counts = linked.groupBy("vec_id").agg(F.sum("links").alias("links"))
