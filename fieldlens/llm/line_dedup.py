@@ -38,7 +38,7 @@ def _word_counts(documents: DataFrame) -> np.ndarray:
         total = np.zeros(COUNTERS, np.int64)
         for frame in frames:
             texts = frame["text"].tolist()
-            for low, high in batches_of(texts):
+            for low, high in batches_of(texts, 1 << 19):
                 words = hash_words(texts[low:high]).hash % np.uint64(COUNTERS)
                 total += np.bincount(words.astype(np.int64), minlength=COUNTERS)
         used = np.flatnonzero(total)
@@ -58,7 +58,7 @@ def _lines(documents: DataFrame) -> DataFrame:
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts = frame["text"].tolist()
-            for low, high in batches_of(texts):
+            for low, high in batches_of(texts, 1 << 19):
                 parts = [(text or "").split("\n") for text in texts[low:high]]
                 found = hash_words([line for lines in parts for line in lines])
                 # Rank of the word's counter above 32 bits of its hash: one number to sort by.
