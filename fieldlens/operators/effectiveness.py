@@ -258,8 +258,8 @@ def roi_matrix_pivot(matrix: DataFrame, call_types: list[str] | None = None) ->
     Without ``call_types`` Spark first runs a job to list the types.
     """
     wide = matrix.groupBy("segment").pivot("call_type", call_types).agg(F.first("roi"))
-    value_columns = [c for c in wide.columns if c != "segment"]
-    return wide.fillna(0.0, subset=value_columns)
+    quoted = {name: "`" + name.replace("`", "``") + "`" for name in wide.columns[1:]}
+    return wide.select("segment", *(F.coalesce(F.col(column), F.lit(0.0)).alias(name) for name, column in quoted.items()))
 
 
 def best_segment(roi_by_segment: DataFrame) -> DataFrame:

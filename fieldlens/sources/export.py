@@ -63,7 +63,8 @@ def export_scorecard_csv(spark: SparkSession, scorecard: DataFrame, path: str) -
     the file just written.
     """
     target = f"{path.rstrip('/')}/{_new_version()}"
-    ordered = scorecard.orderBy(F.col("net_sales").desc(), F.col("customer").asc())
+    # One file is one task, so the rows are sorted inside it.
+    ordered = scorecard.repartition(1).sortWithinPartitions(F.col("net_sales").desc(), F.col("customer").asc())
     text = ordered.select(
         "customer",
         F.col("calls").cast("string").alias("calls"),
@@ -71,7 +72,7 @@ def export_scorecard_csv(spark: SparkSession, scorecard: DataFrame, path: str) -
         plain_number(F.col("roi")).alias("roi"),
         "profile",
     )
-    text.coalesce(1).write.mode("errorifexists").options(**_CSV_OPTIONS).csv(target)
+    text.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(target)
     return read_scorecard_csv(spark, target)
 
 
