@@ -17,8 +17,7 @@ A null text stays null, and texts without entities stay as they are.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +32,6 @@ NAME_RINGS = (
 )
 CODE_RINGS = (DIGITS, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 HEX_RINGS = ("0123456789abcdef", "ABCDEF")
-OCTETS = tuple(str(number) for number in range(256))
 
 #: Common given names by gender, replaced within their list.
 GIVEN_NAMES = (
@@ -42,28 +40,26 @@ GIVEN_NAMES = (
 )
 
 
-@dataclass(frozen=True)
-class Entity:
-    """A kind of entity: its pattern and the rings that its characters move on."""
+class Entity(NamedTuple):
+    """A kind of entity and its pattern."""
 
     kind: str
     pattern: str
-    rings: tuple[str, ...]
 
 
 _TITLE = r"(?<=\b(?:Mr|Mrs|Ms|Dr|Mme|Herr|Frau|Señor|Señora|Monsieur|Madame)\.?[ ])"
 
 #: In order of precedence where patterns overlap. No pattern holds a capturing group.
 ENTITIES = (
-    Entity("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", CODE_RINGS),
-    Entity("secret", r"(?<=\b(?:password|passwd|secret|token|api_key|apikey)\s?[=:]\s?[\"']?)[^\s\"',;]{6,}", CODE_RINGS),
-    Entity("secret", r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\b(?:ghp_|sk-|xox[bp]-)[A-Za-z0-9-]{16,}", CODE_RINGS),
-    Entity("ip", r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]?\d)", CODE_RINGS),
-    Entity("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b", CODE_RINGS),
-    Entity("card", r"(?<![\d-])(?:\d[ -]?){12,15}\d(?![\d-])", CODE_RINGS),
-    Entity("phone", r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])", CODE_RINGS),
-    Entity("national id", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", CODE_RINGS),
-    Entity("name", _TITLE + r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+){0,2}", NAME_RINGS),
+    Entity("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
+    Entity("secret", r"(?<=\b(?:password|passwd|secret|token|api_key|apikey)\s?[=:]\s?[\"']?)[^\s\"',;]{6,}"),
+    Entity("secret", r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\b(?:ghp_|sk-|xox[bp]-)[A-Za-z0-9-]{16,}"),
+    Entity("ip", r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]?\d)"),
+    Entity("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
+    Entity("card", r"(?<![\d-])(?:\d[ -]?){12,15}\d(?![\d-])"),
+    Entity("phone", r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])"),
+    Entity("national id", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
+    Entity("name", _TITLE + r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+){0,2}"),
 )
 #: A text without any of these holds no entity; checked first, since most texts are clean.
 _HINT = r"[@\d]|\b(?:password|passwd|secret|token|api_?key|Mr|Mrs|Ms|Dr|Mme|Herr|Frau|Señora?|Monsieur|Madame)\b"
