@@ -9,8 +9,6 @@ from fieldlens.operators import effectiveness
 from fieldlens.sources import workbooks
 from tests.xlsx import write_xlsx
 
-SALES = ["customer", "segment", "city", "product_group", "product_pack", "month_label", "quarter_label", "year", "quantity", "net_sales"]
-
 
 def _good_workbook(path: str) -> None:
     row = ["A", "S", "C", "P", "P 10", "Feb-2024", "Q1-2024", "2024", "1", "2"]
