@@ -3,11 +3,12 @@
 An exact set-similarity join over the lines' distinct words. Each line orders its words from
 rare to common. Two lines can only be as similar as asked if they share a word among the first
 few of each (prefix filter), have similar lengths (length filter), and have enough words left
-behind their first shared word (positional filter). What passes is verified on all words.
+behind their first shared word (positional filter). Bitmaps of both lines' words then bound how
+many words differ. What passes is verified on all words.
 
-Lines with equal words are one class from the start and all but the first are removed. Of each
-word's lines the earliest is compared first, which settles large groups of alike lines; only
-lines without a match then meet all earlier lines. "Earlier" is by doc_id, then place in the
+Lines with equal words are one class from the start and all but the first are removed. Then a
+few words picked by least hash lead each line to the earliest line with the same pick, which
+settles large groups of alike lines; only lines without a match then meet all earlier lines. "Earlier" is by doc_id, then place in the
 text. Lines without words always stay. Null texts stay null, and a text may end up empty.
 
 Word frequencies are counted over the whole corpus in a fixed number of hashed counters. They
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,13 @@ from fieldlens.llm.wordhash import batches_of, hash_words, mix
 
 #: Lines sharing at least this percentage of their joint words match.
 PERCENT = 80
-COUNTERS = 1 << 16
+COUNTERS = 1 << 18
+#: Words picked from each line to find an alike line early.
+PICKS = 3
+#: Characters that a task works on at a time; lines with words are then fewer than 2 ** 20.
+BATCH_CHARS = 1 << 19
+#: What separates words within a line.
+SPACES = " \t\x0b\x0c\r"
 
 
 def _word_counts(documents: DataFrame) -> np.ndarray:
@@ -38,7 +46,7 @@ def _word_counts(documents: DataFrame) -> np.ndarray:
         total = np.zeros(COUNTERS, np.int64)
         for frame in frames:
             texts = frame["text"].tolist()
-            for low, high in batches_of(texts, 1 << 19):
+            for low, high in batches_of(texts, BATCH_CHARS):
                 words = hash_words(texts[low:high]).hash % np.uint64(COUNTERS)
                 total += np.bincount(words.astype(np.int64), minlength=COUNTERS)
         used = np.flatnonzero(total)
@@ -51,52 +59,96 @@ def _word_counts(documents: DataFrame) -> np.ndarray:
     return counts
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """Every line with words, and its distinct words as 32-bit hashes from rare to common."""
+def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.r_[starts, len(values)].astype(np.int32)), pa.array(values))
+
+
+def _described(lines: list[str], doc: np.ndarray, place: np.ndarray, ranks: np.ndarray, percent: int) -> pa.RecordBatch:
+    """One row per line, each of which has words; see :func:`_lines`."""
+    found = hash_words(lines)
+    # Line, rank of the word's counter and part of its hash in one number to sort by.
+    rank = ranks[(found.hash % np.uint64(COUNTERS)).astype(np.int64)]
+    key = found.text.astype(np.uint64) << np.uint64(44) | rank << np.uint64(26) | found.hash >> np.uint64(38)
+    key.sort()
+    key = key[np.r_[True, key[1:] != key[:-1]]]
+    line = (key >> np.uint64(44)).astype(np.int64)
+    first = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
+    size = np.diff(np.r_[first, len(key)])
+    word = key.astype(np.uint32).view(np.int32)
+    mixed = mix(key << np.uint64(20))
+
+    slot = np.uint64(1) << (mixed & np.uint64(63))
+    is_high = (mixed & np.uint64(64)).astype(bool)
+    low = np.bitwise_xor.reduceat(np.where(is_high, np.uint64(0), slot), first)
+    high = np.bitwise_xor.reduceat(np.where(is_high, slot, np.uint64(0)), first)
+    picks = np.stack([np.minimum.reduceat(mix(mixed + np.uint64(pick)), first) for pick in range(PICKS)], axis=1)
+
+    # Lines that share fewer than percent of the larger one's words can't match.
+    prefix = size - -(-size * percent // 100) + 1
+    starts = np.cumsum(prefix) - prefix
+    in_prefix = np.repeat(first - starts, prefix) + np.arange(prefix.sum())
+    columns = {
+        "doc_id": pa.array(doc[line[first]].astype(np.int64)),
+        "line": pa.array(place[line[first]].astype(np.int32)),
+        "size": pa.array(size.astype(np.int32)),
+        "digest": pa.array(mix(np.add.reduceat(mixed, first)).view(np.int64)),
+        "low": pa.array(low.view(np.int64)),
+        "high": pa.array(high.view(np.int64)),
+        "picks": _lists(picks.view(np.int64).reshape(-1), np.arange(len(first)) * PICKS),
+        "prefix": _lists(word[in_prefix], starts),
+        "words": _lists(word, first),
+    }
+    return pa.RecordBatch.from_pydict(columns)
+
+
+def _lines(documents: DataFrame, percent: int) -> DataFrame:
+    """Every line with words: its distinct words as 32-bit hashes, from rare to common.
+
+    ``prefix`` holds the first of them, ``picks`` those with the least hashes. ``low`` and
+    ``high`` are 128 bits that tell for each hashed slot whether an odd number of the line's
+    words fall there: two lines differ in at least as many words as bits.
+    """
     ranks = np.argsort(np.argsort(_word_counts(documents), kind="stable"), kind="stable").astype(np.uint64)
 
-    def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            texts = frame["text"].tolist()
-            for low, high in batches_of(texts, 1 << 19):
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts = batch.column("doc_id").to_numpy(), batch.column("text").to_pylist()
+            for low, high in batches_of(texts, BATCH_CHARS):
                 parts = [(text or "").split("\n") for text in texts[low:high]]
-                found = hash_words([line for lines in parts for line in lines])
-                # Rank of the word's counter above 32 bits of its hash: one number to sort by.
-                word = ranks[(found.hash % np.uint64(COUNTERS)).astype(np.int64)] << np.uint64(32) | found.hash >> np.uint64(32)
-                order = np.lexsort((word, found.text))
-                word, line = word[order], found.text[order]
-                new = np.r_[True, (word[1:] != word[:-1]) | (line[1:] != line[:-1])][: len(word)]
-                word, line = word[new], line[new]
-                if not len(word):
-                    continue
-                first = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
-                sizes = np.diff(np.r_[first, len(word)])
-                doc = np.repeat(frame["doc_id"].iloc[low:high].to_numpy(), [len(lines) for lines in parts])
+                doc = np.repeat(ids[low:high], [len(lines) for lines in parts])
                 place = np.concatenate([np.arange(len(lines)) for lines in parts])
-                yield pd.DataFrame(
-                    {
-                        "doc_id": doc[line[first]],
-                        "line": place[line[first]],
-                        "size": sizes,
-                        "digest": mix(np.add.reduceat(mix(word), first)).view(np.int64),
-                        "words": np.split(word.astype(np.uint32).view(np.int32), first[1:]),
-                    }
-                )
-
-    schema = "doc_id long, line int, size int, digest long, words array<int>"
-    return documents.select("doc_id", "text").where("doc_id is not null").mapInPandas(split, schema)
+                lines = [line for part in parts for line in part]
+                worded = np.array([bool(line.strip(SPACES)) for line in lines])
+                lines, doc, place = [line for line, has_words in zip(lines, worded) if has_words], doc[worded], place[worded]
+                for start, end in batches_of(lines, BATCH_CHARS):
+                    yield _described(lines[start:end], doc[start:end], place[start:end], ranks, percent)
+
+    schema = (
+        "doc_id long, line int, size int, digest long, low long, high long, "
+        "picks array<long>, prefix array<int>, words array<int>"
+    )
+    return documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(split, schema)
 
 
-def _can_match(a: str, b: str, percent: int) -> Column:
-    """Length and positional filter for entries ``a`` and ``b`` at their first shared word."""
-    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
-    shared = F.least(size_a - F.col(f"{a}.place"), size_b - F.col(f"{b}.place"))
-    similar = F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent
-    return similar & (shared * (100 + percent) >= (size_a + size_b) * percent)
+def _others(lines: DataFrame, key: str) -> DataFrame:
+    return lines.select(key, *[F.col(name).alias(f"other_{name}") for name in lines.columns if name != key])
 
 
-def _at(entry: str) -> Column:
-    return F.struct(F.col(f"{entry}.doc_id"), F.col(f"{entry}.line"))
+def _candidates(lines: DataFrame, others: DataFrame, key: str, percent: int) -> DataFrame:
+    """Pairs (later, earlier) that share a key and pass the length and bitmap filters."""
+    joint = F.col("size") + F.col("other_size")
+    similar = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
+    differ = sum(F.bit_count(F.col(half).bitwiseXOR(F.col(f"other_{half}"))) for half in ("low", "high"))
+    few_differ = differ * (100 + percent) <= joint * (100 - percent)
+    is_later = (F.col("other_doc_id") < F.col("doc_id")) | (
+        (F.col("other_doc_id") == F.col("doc_id")) & (F.col("other_line") < F.col("line"))
+    )
+    passed = similar & few_differ & is_later
+    if "place" in lines.columns:
+        left = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+        passed = passed & (left * (100 + percent) >= joint * percent)
+    later, earlier = F.struct("doc_id", "line"), F.struct(F.col("other_doc_id").alias("doc_id"), F.col("other_line").alias("line"))
+    return lines.join(others, key).where(passed).select(later.alias("later"), earlier.alias("earlier")).distinct()
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
@@ -115,24 +167,21 @@ def remove_repeated_lines(documents: DataFrame, work_dir: str, percent: int = PE
 
     ``work_dir`` is a new folder for intermediate tables.
     """
-    lines = written(_lines(documents), f"{work_dir}/lines")
-    prefix = F.slice("words", F.lit(1), F.col("size") - F.ceil(F.col("size") * percent / 100).cast("int") + 1)
-    earliest = F.min(F.struct("doc_id", "line", "size", prefix.alias("prefix"))).alias("first")
+    lines = written(_lines(documents, percent), f"{work_dir}/lines")
+    earliest = F.min(F.struct("doc_id", "line", "size", "low", "high", "picks", "prefix")).alias("first")
     classes = lines.groupBy("digest").agg(earliest, F.count("*").alias("copies")).select("digest", "copies", "first.*")
     classes = written(classes, f"{work_dir}/classes")
 
-    entry = F.struct("doc_id", "line", "size", "place").alias("entry")
-    entries = classes.select("doc_id", "line", "size", F.posexplode("prefix").alias("place", "word")).select("word", entry)
-    heads = entries.groupBy("word").agg(F.min("entry").alias("head"), F.count("*").alias("lines")).where("lines > 1")
-    to_head = entries.join(heads, "word").where((_at("entry") != _at("head")) & _can_match("entry", "head", percent))
-    pairs = written(to_head.select(_at("entry").alias("later"), _at("head").alias("earlier")).distinct(), f"{work_dir}/pairs-head")
+    known = ("doc_id", "line", "size", "low", "high")
+    picked = classes.select(F.explode("picks").alias("pick"), *known)
+    heads = picked.groupBy("pick").agg(F.min(F.struct(*known)).alias("head"), F.count("*").alias("lines"))
+    heads = heads.where("lines > 1").select("pick", "head.*")
+    pairs = written(_candidates(picked, _others(heads, "pick"), "pick", percent), f"{work_dir}/pairs-head")
     matched = written(_verified(pairs, lines, percent).select("later.*"), f"{work_dir}/matched-head")
 
-    unmatched = classes.join(matched, ["doc_id", "line"], "left_anti")
-    later = unmatched.select("doc_id", "line", "size", F.posexplode("prefix").alias("place", "word")).select("word", entry)
-    before = entries.select("word", F.col("entry").alias("other"))
-    pairs = later.join(before, "word").where((_at("other") < _at("entry")) & _can_match("entry", "other", percent))
-    pairs = written(pairs.select(_at("entry").alias("later"), _at("other").alias("earlier")).distinct(), f"{work_dir}/pairs")
+    entries = classes.select(F.posexplode("prefix").alias("place", "word"), *known)
+    unmatched = classes.join(matched, ["doc_id", "line"], "left_anti").select(F.posexplode("prefix").alias("place", "word"), *known)
+    pairs = written(_candidates(unmatched, _others(entries, "word"), "word", percent), f"{work_dir}/pairs")
     matched = written(matched.union(_verified(pairs, lines, percent).select("later.*")), f"{work_dir}/matched")
 
     found = matched.distinct().withColumn("matched", F.lit(True))
