@@ -35,6 +35,8 @@ COUNTERS = 1 << 18
 PICKS = 3
 #: Characters that a task works on at a time; lines with words are then fewer than 2 ** 20.
 BATCH_CHARS = 1 << 19
+#: The join on prefix words runs in so many parts, one after the other, to bound its shuffle files.
+PARTS = 4
 #: What separates words within a line.
 SPACES = " \t\x0b\x0c\r"
 
@@ -179,9 +181,14 @@ def remove_repeated_lines(documents: DataFrame, work_dir: str, percent: int = PE
     pairs = written(_candidates(picked, _others(heads, "pick"), "pick", percent), f"{work_dir}/pairs-head")
     matched = written(_verified(pairs, lines, percent).select("later.*"), f"{work_dir}/matched-head")
 
-    entries = classes.select(F.posexplode("prefix").alias("place", "word"), *known)
-    unmatched = classes.join(matched, ["doc_id", "line"], "left_anti").select(F.posexplode("prefix").alias("place", "word"), *known)
-    pairs = written(_candidates(unmatched, _others(entries, "word"), "word", percent), f"{work_dir}/pairs")
+    unmatched = classes.join(matched, ["doc_id", "line"], "left_anti")
+    for part in range(PARTS):
+        later, entries = (
+            some.select(F.posexplode("prefix").alias("place", "word"), *known).where(F.pmod("word", F.lit(PARTS)) == part)
+            for some in (unmatched, classes)
+        )
+        written(_candidates(later, _others(entries, "word"), "word", percent), f"{work_dir}/pairs/part={part}")
+    pairs = documents.sparkSession.read.parquet(f"{work_dir}/pairs").select("later", "earlier").distinct()
     matched = written(matched.union(_verified(pairs, lines, percent).select("later.*")), f"{work_dir}/matched")
 
     found = matched.distinct().withColumn("matched", F.lit(True))
