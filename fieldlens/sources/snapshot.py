@@ -13,8 +13,12 @@ Layout under the snapshot root::
     manifests/<version>/part-*.parquet   (version, sales_rows, call_rows, loaded_at)
 
 Old versions are kept; removing them is left to the storage's retention rules.
-The per-territory sales table follows the same rule: each upsert adds a version
-per territory, and readers take each territory's newest.
+The per-territory sales table follows the same rule. Each upsert writes its lines as a
+new version and then a manifest naming the territories it replaces, those without lines
+included; readers take each territory's newest version by the manifests::
+
+    lines/version=<version>/part-*.parquet
+    manifests/<version>/part-*.parquet   (territory, version)
 """
 
 from __future__ import annotations
@@ -83,28 +87,28 @@ def territory_lines(sales: DataFrame, workbooks: DataFrame) -> DataFrame:
     return sales.join(current_exports(workbooks), "file_name")
 
 
-def upsert_territory_lines(lines: DataFrame, table: str) -> None:
-    """Publish ``lines`` as the new rows of every territory they cover.
+def upsert_territories(sales: DataFrame, workbooks: DataFrame, table: str) -> None:
+    """Publish the lines of each territory's current export as that territory's new rows.
 
-    Each upsert appends one new version per territory present in ``lines``
-    (``territory=<t>/version=<v>`` partitions); ``read_territory_table`` keeps
-    each territory's newest version. A territory's rows are thus replaced whole,
-    territories without a new export keep their rows, a rerun with the same
-    input publishes the same rows again, and nothing is ever deleted.
+    Every territory in ``workbooks`` is replaced whole, so one whose current export has no
+    lines ends up empty; other territories keep their rows. A rerun with the same input
+    publishes the same rows again, a failed write changes nothing, and nothing is deleted.
     """
-    lines.withColumn("version", F.lit(_new_version())).write.mode("append").partitionBy(
-        "territory", "version"
-    ).parquet(table)
+    version = _new_version()
+    territory_lines(sales, workbooks).write.mode("errorifexists").parquet(f"{table}/lines/version={version}")
+    replaced = workbooks.select("territory").distinct().withColumn("version", F.lit(version))
+    replaced.coalesce(1).write.mode("errorifexists").parquet(f"{table}/manifests/{version}")
 
 
 def read_territory_table(spark: SparkSession, table: str) -> DataFrame:
     """The published sales lines: each territory's newest version."""
-    published = spark.read.parquet(table)
-    newest = published.groupBy("territory").agg(F.max("version").alias("version"))
+    published = spark.read.parquet(f"{table}/lines")
+    manifests = spark.read.parquet(f"{table}/manifests/*")
+    newest = manifests.groupBy("territory").agg(F.max("version").alias("version"))
     return published.join(newest, ["territory", "version"]).drop("version")
 
 
 def replace_territory_snapshot(spark: SparkSession, sales: DataFrame, workbooks: DataFrame, table: str) -> DataFrame:
     """Upsert each territory's current export into ``table`` and return its (row_seq, file_name, territory) rows."""
-    upsert_territory_lines(territory_lines(sales, workbooks), table)
+    upsert_territories(sales, workbooks, table)
     return read_territory_table(spark, table).select("row_seq", "file_name", "territory")

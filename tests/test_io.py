@@ -101,9 +101,19 @@ def test_territory_upsert(spark, scratch_dir):
     current = snapshot.read_territory_table(spark, table)
     assert sorted((r.row_seq, r.territory) for r in current.collect()) == got
     t2_only = normalize_sales(lines.where("file_name = 't2.xlsx'").limit(1))
-    snapshot.upsert_territory_lines(snapshot.territory_lines(t2_only, books), table)
+    snapshot.upsert_territories(t2_only, books.where("territory = 'T2'"), table)
     after = sorted((r.row_seq, r.territory) for r in snapshot.read_territory_table(spark, table).collect())
     assert after == [(seq, "T1") for seq in range(7, 14)] + [(101, "T2")]
+    # Lines of an upsert that failed before its manifest stay invisible.
+    unfinished = f"{table}/lines/version=99999999999999999999-failed"
+    snapshot.territory_lines(normalize_sales(lines), books).write.parquet(unfinished)
+    current = snapshot.read_territory_table(spark, table)
+    assert sorted((r.row_seq, r.territory) for r in current.collect()) == after
+    # A territory whose newest export has no lines ends up empty.
+    empty = books.where("file_name = 't1_new.xlsx'").withColumn("file_name", F.lit("t1_empty.xlsx"))
+    snapshot.upsert_territories(normalize_sales(lines), empty, table)
+    current = snapshot.read_territory_table(spark, table)
+    assert [(r.row_seq, r.territory) for r in current.collect()] == [(101, "T2")]
 
 
 SALES_HEADER = ["customer", "segment", "city", "product_group", "product_pack", "month_label", "quarter_label", "year", "quantity", "net_sales"]
