@@ -223,8 +223,8 @@ def product_momentum(sales_all: DataFrame) -> DataFrame:
     )
 
 
-def product_quadrants(momentum: DataFrame) -> DataFrame:
-    """Place each product of ``product_momentum`` in a growth quadrant.
+def with_quadrant(momentum: DataFrame) -> DataFrame:
+    """``product_momentum`` with each product's growth quadrant.
 
     Zero growth counts as growing and a zero gap as above the mean.
     """
@@ -236,4 +236,9 @@ def product_quadrants(momentum: DataFrame) -> DataFrame:
         .when(growing & ~above, F.lit(QUADRANTS[2]))
         .otherwise(F.lit(QUADRANTS[3]))
     )
-    return momentum.select("product_group", "growth_pct", "gap_to_mean", quadrant.alias("quadrant"))
+    return momentum.withColumn("quadrant", quadrant)
+
+
+def product_quadrants(momentum: DataFrame) -> DataFrame:
+    """Growth, gap to the mean and growth quadrant of each product of ``product_momentum``."""
+    return with_quadrant(momentum).select("product_group", "growth_pct", "gap_to_mean", "quadrant")

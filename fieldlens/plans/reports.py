@@ -149,7 +149,7 @@ def dashboard_refresh(sales_all: DataFrame, calls_all: DataFrame, selection: Fil
         _as_rows("sales", "sales_by_segment", sales.sales_by_segment(s)),
         _as_rows("sales", "top_customers_by_sales", sales.top_customers_by_sales(s), ["rank"]),
         _as_rows("sales", "top_cities_by_sales", sales.top_cities_by_sales(s), ["rank"]),
-        _as_rows("sales", "product_quadrants", sales.product_quadrants(sales.product_momentum(sales_all))),
+        _as_rows("sales", "product_quadrants", sales.with_quadrant(sales.product_momentum(sales_all))),
         _as_rows("activity", "kpis", activity_report_kpis(c, sales_all)),
         _as_rows("activity", "monthly_calls_by_type", activity.monthly_calls_by_type(c)),
         _as_rows("activity", "call_type_mix", activity.call_type_mix(c)),

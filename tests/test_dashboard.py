@@ -47,7 +47,7 @@ def test_refresh_matches_each_report(spark, selection):
         ("sales", "kpis"): reports.sales_report_kpis(s, s_all),
         ("sales", "monthly_sales_by_product"): sales.monthly_sales_by_product(s),
         ("sales", "top_customers_by_sales"): sales.top_customers_by_sales(s),
-        ("sales", "product_quadrants"): sales.product_quadrants(sales.product_momentum(s_all)),
+        ("sales", "product_quadrants"): sales.with_quadrant(sales.product_momentum(s_all)),
         ("activity", "kpis"): reports.activity_report_kpis(c, s_all),
         ("activity", "calls_by_segment"): activity.calls_by_segment(c, s_all),
         ("activity", "top_call_cities"): activity.top_call_cities(c, s_all),
