@@ -32,6 +32,7 @@ NAME_RINGS = (
 )
 CODE_RINGS = (DIGITS, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 HEX_RINGS = ("0123456789abcdef", "ABCDEF")
+UPPER_HEX_RINGS = ("0123456789ABCDEF",)
 
 #: Common given names by gender, replaced within their list.
 GIVEN_NAMES = (
@@ -47,12 +48,14 @@ class Entity(NamedTuple):
     pattern: str
 
 
+#: What names a secret, in any case and also at the end of a longer name such as DB_PASSWORD.
+_KEYWORD = r"(?i:password|passwd|secret|token|api_?key)\s?[=:]"
 _TITLE = r"(?<=\b(?:Mr|Mrs|Ms|Dr|Mme|Herr|Frau|Señor|Señora|Monsieur|Madame)\.?[ ])"
 
 #: In order of precedence where patterns overlap. No pattern holds a capturing group.
 ENTITIES = (
     Entity("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    Entity("secret", r"(?<=\b(?:password|passwd|secret|token|api_key|apikey)\s?[=:]\s?[\"']?)[^\s\"',;]{6,}"),
+    Entity("secret", r"(?<=" + _KEYWORD + r"\s?[\"']?)[^\s\"',;]{6,}"),
     Entity("secret", r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\b(?:ghp_|sk-|xox[bp]-)[A-Za-z0-9-]{16,}"),
     Entity("ip", r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]?\d)"),
     Entity("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
@@ -62,7 +65,7 @@ ENTITIES = (
     Entity("name", _TITLE + r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+){0,2}"),
 )
 #: A text without any of these holds no entity; checked first, since most texts are clean.
-_HINT = r"[@\d]|\b(?:password|passwd|secret|token|api_?key|Mr|Mrs|Ms|Dr|Mme|Herr|Frau|Señora?|Monsieur|Madame)\b"
+_HINT = r"[@\d]|" + _KEYWORD + r"|\b(?:Mr|Mrs|Ms|Dr|Mme|Herr|Frau|Señora?|Monsieur|Madame)\b"
 
 
 def _distance(key: str, before: Column, most: Column) -> Column:
@@ -141,6 +144,7 @@ def surrogate(value: Column, key: str) -> Column:
         F.when(whole(by_kind["ip"]), _octets(key, value))
         .when(whole(r"(?:\d[ -]?){12,15}\d"), _card(key, value))
         .when(whole("[0-9a-f]{16,}"), _spelled(key, value, HEX_RINGS))
+        .when(whole("[0-9A-F]{16,}"), _spelled(key, value, UPPER_HEX_RINGS))
         # Country codes of phone numbers and top-level domains of addresses stay.
         .when(value.startswith("+"), _kept_ends(key, value, r"(?<!.)\+\d{1,3}(?=[ .(-])"))
         .when(value.contains("@"), _kept_ends(key, value, r"\.[A-Za-z]+(?!.)"))

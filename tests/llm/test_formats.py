@@ -88,6 +88,22 @@ def test_surrogates_keep_form_and_identity_and_leave_the_rest(spark):
     assert surrogates.collisions(replaced, "pairs").count() == 0
 
 
+def test_secrets_are_found_after_keywords_of_any_case_and_prefix(spark):
+    # All secrets below are made up for the test.
+    secrets = {
+        'SET TOKEN = "9233A8ECF7C5B09F" NOW': "9233A8ECF7C5B09F",
+        "access_token=kqwertyuiop": "kqwertyuiop",
+        "DB_PASSWORD: hunter-secret": "hunter-secret",
+        "Api_Key='Zyxwvuts'": "Zyxwvuts",
+    }
+    table = spark.createDataFrame(list(enumerate(secrets)), "doc_id long, text string")
+    rows = surrogates.replace_entities(table, "key", report="pairs").orderBy("doc_id").collect()
+    for row, (text, secret) in zip(rows, secrets.items(), strict=True):
+        assert [pair.original for pair in row.pairs] == [secret]
+        assert row.text == text.replace(secret, row.pairs[0].surrogate) != text
+    assert set(rows[0].pairs[0].surrogate) <= set("0123456789ABCDEF")
+
+
 def test_archives_give_back_every_capture(spark, scratch_dir):
     page = "<p>WARC/1.1\r\nWARC-Type: response\r\n\r\nno header</p>\r\n\r\n"
     rows = [(1, "http://a.example/x?y=1", page), (2, None, page), (3, "http://b.example", None), (4, "odd url\n", ""), (5, "u", "é" * 9_000)]
