@@ -50,6 +50,15 @@ class Entity(NamedTuple):
 
 #: What names a secret, in any case and also at the end of a longer name such as DB_PASSWORD.
 _KEYWORD = r"(?i:password|passwd|secret|token|api_?key)\s?[=:]"
+_IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]?\d)"
+#: Numbers of their own, which a phone number before them must not run into.
+_OWN_NUMBER = _IP + r"|(?<![\d.-])(?:\d{3}-\d{2,3}-\d{4}|(?:\d{4}[ -]){3}\d{4})(?!\d)"
+#: After +1 and +7 come ten digits. Other countries' numbers vary in length, up to 15 digits in all.
+_PHONE = (
+    r"(?<![\w+])\+[17][ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{2}[ .-]?\d{2}(?![.-]?\d)"
+    r"|(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?(?!" + _OWN_NUMBER + r")\d{2,4}){1,4}(?!\d)(?<!" + r"\d[ .()-]{0,2}" * 15 + r"\d)"
+    r"|\(\d{3}\) ?\d{3}-\d{4}|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])"
+)
 _TITLE = r"(?<=\b(?:Mr|Mrs|Ms|Dr|Mme|Herr|Frau|Señor|Señora|Monsieur|Madame)\.?[ ])"
 
 #: In order of precedence where patterns overlap. No pattern holds a capturing group.
@@ -57,10 +66,10 @@ ENTITIES = (
     Entity("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
     Entity("secret", r"(?<=" + _KEYWORD + r"\s?[\"']?)[^\s\"',;]{6,}"),
     Entity("secret", r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\b(?:ghp_|sk-|xox[bp]-)[A-Za-z0-9-]{16,}"),
-    Entity("ip", r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]?\d)"),
+    Entity("ip", _IP),
     Entity("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
     Entity("card", r"(?<![\d-])(?:\d[ -]?){12,15}\d(?![\d-])"),
-    Entity("phone", r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])"),
+    Entity("phone", _PHONE),
     Entity("national id", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
     Entity("name", _TITLE + r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+){0,2}"),
 )

@@ -104,6 +104,22 @@ def test_secrets_are_found_after_keywords_of_any_case_and_prefix(spark):
     assert set(rows[0].pairs[0].surrogate) <= set("0123456789ABCDEF")
 
 
+def test_phone_numbers_end_before_the_next_number(spark):
+    # All personal data below is made up for the test.
+    texts = {
+        "+1 (826) 555-4081 190.137.223.204": ["+1 (826) 555-4081", "190.137.223.204"],
+        "+1 826 555 4081 2024 was it": ["+1 826 555 4081"],
+        "+44 20 7946 0958 10.20.30.40": ["+44 20 7946 0958", "10.20.30.40"],
+        "+44 20 7946 0958 2024": ["+44 20 7946 0958"],
+        "+45 12 34 56 78 4111 1111 1111 1111": ["+45 12 34 56 78", "4111 1111 1111 1111"],
+        "+45 12 34 56 78 212-555-0147": ["+45 12 34 56 78", "212-555-0147"],
+        "+46 70-123 45 67 +49.30.12.34.56.78": ["+46 70-123 45 67", "+49.30.12.34.56.78"],
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = table.select("text", surrogates.entities(F.col("text")).alias("found")).collect()
+    assert {row.text: row.found for row in rows} == texts
+
+
 def test_archives_give_back_every_capture(spark, scratch_dir):
     page = "<p>WARC/1.1\r\nWARC-Type: response\r\n\r\nno header</p>\r\n\r\n"
     rows = [(1, "http://a.example/x?y=1", page), (2, None, page), (3, "http://b.example", None), (4, "odd url\n", ""), (5, "u", "é" * 9_000)]
