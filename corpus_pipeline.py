@@ -28,7 +28,7 @@ def keep_good_documents(spark: SparkSession, documents: DataFrame, base_dir: str
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
     """Remove lines that nearly repeat an earlier one; documents without text left go."""
     shorter = line_dedup.remove_repeated_lines(documents, new_run_dir(spark, "line-dedup"))
-    left = shorter.where("removed_lines = 0 or trim(text) <> ''")
+    left = shorter.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"(?U)\S"))
     return left.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)).select(*COLUMNS)
 
 

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fieldlens.llm import line_dedup, text_links, vector_links
 from fieldlens.llm.components import components
 
@@ -127,6 +128,15 @@ def test_line_dedup_removes_exactly_the_later_matches(spark, scratch_dir):
     assert found[-1].removed_lines == 5 and found[-1].line == 1
 
 
+def test_copies_left_with_blank_lines_only_go(spark):
+    text = "one line of words here\n\n\r\n \t\nand another line of other words"
+    rows = [(1, text, "en", "web", len(text)), (2, text, "en", "web", len(text)), (3, text + "\nsomething new at last", "en", "web", 1)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.drop_repeated_lines(spark, table, "").orderBy("doc_id").collect()
+    assert [row.doc_id for row in left] == [1, 3]
+    assert left[0].text == text and left[1].text.strip() == "something new at last"
+
+
 def test_empty_tables(spark, scratch_dir):
     texts = spark.createDataFrame([], "doc_id long, text string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
