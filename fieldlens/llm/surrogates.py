@@ -105,9 +105,15 @@ def _spelled(key: str, value: Column, rings: tuple[str, ...]) -> Column:
 
 
 def _octets(key: str, value: Column) -> Column:
-    """An IPv4 address with each octet moved among 0 to 255."""
+    """An IPv4 address with each octet moved among 0 to 255, or among 00 to 09 if written so."""
     parts = F.split(value, r"\.")
-    move = lambda part, place: ((part.cast("int") + _distance(key, F.array_join(F.slice(parts, F.lit(1), place), "."), F.when(place == 0, 255).otherwise(256))) % 256).cast("string")
+
+    def move(part: Column, place: Column) -> Column:
+        zero = F.when(part.rlike(r"^0\d"), "0").otherwise("")
+        size = F.when(zero == "0", 10).otherwise(256)
+        distance = _distance(key, F.array_join(F.slice(parts, F.lit(1), place), "."), size - F.when(place == 0, 1).otherwise(0))
+        return F.concat(zero, ((part.cast("int") + distance) % size).cast("string"))
+
     return F.array_join(F.transform(parts, move), ".")
 
 

@@ -120,6 +120,16 @@ def test_phone_numbers_end_before_the_next_number(spark):
     assert {row.text: row.found for row in rows} == texts
 
 
+def test_addresses_with_leading_zeros_get_surrogates_of_their_own(spark):
+    addresses = ["1.2.3.4", "1.2.3.04", "01.2.3.4", "01.2.3.04"]
+    table = spark.createDataFrame([(address,) for address in addresses], "text string")
+    rows = table.select("text", surrogates._octets("key", F.col("text")).alias("new")).collect()
+    assert len({row.new for row in rows} - set(addresses)) == len(addresses)
+    for row in rows:
+        padded = [[len(part) > 1 and part[0] == "0" for part in address.split(".")] for address in row]
+        assert padded[0] == padded[1]
+
+
 def test_archives_give_back_every_capture(spark, scratch_dir):
     page = "<p>WARC/1.1\r\nWARC-Type: response\r\n\r\nno header</p>\r\n\r\n"
     rows = [(1, "http://a.example/x?y=1", page), (2, None, page), (3, "http://b.example", None), (4, "odd url\n", ""), (5, "u", "é" * 9_000)]
