@@ -55,16 +55,18 @@ def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def export_scorecard_csv(spark: SparkSession, scorecard: DataFrame, path: str) -> DataFrame:
+def export_scorecard_csv(spark: SparkSession, scorecard: DataFrame, path: str, one_file: bool = True) -> DataFrame:
     """Write ``scorecard`` as one CSV file in a new folder ``path/<version>``.
 
     The newest version supersedes every earlier export (``latest_export``);
     nothing already under ``path`` is touched. Returns the rows read back from
-    the file just written.
+    the file just written. Without ``one_file`` the sort is distributed and writes
+    several files, ordered by name.
     """
     target = f"{path.rstrip('/')}/{_new_version()}"
+    order = F.col("net_sales").desc(), F.col("customer").asc()
     # One file is one task, so the rows are sorted inside it.
-    ordered = scorecard.repartition(1).sortWithinPartitions(F.col("net_sales").desc(), F.col("customer").asc())
+    ordered = scorecard.repartition(1).sortWithinPartitions(*order) if one_file else scorecard.orderBy(*order)
     text = ordered.select(
         "customer",
         F.col("calls").cast("string").alias("calls"),

@@ -60,6 +60,21 @@ def test_scorecard_csv(spark, scratch_dir):
     assert export.read_scorecard_csv(spark, newest).count() == 1
 
 
+def test_scorecard_csv_in_several_ordered_files(spark, scratch_dir):
+    rows = [(f"C{number:03}", 1, float(number * 37 % 200), 1.0, "standard") for number in range(200)]
+    card = spark.createDataFrame(rows, "customer string, calls long, net_sales double, roi double, profile string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        export.export_scorecard_csv(spark, card, scratch_dir, one_file=False)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    folder = export.latest_export(spark, scratch_dir)
+    files = sorted(name for name in os.listdir(folder) if name.endswith(".csv"))
+    lines = [line for name in files for line in open(os.path.join(folder, name), encoding="utf-8").read().splitlines()[1:]]
+    assert len(files) > 1
+    assert [line.split(",")[0] for line in lines] == [row[0] for row in sorted(rows, key=lambda row: -row[2])]
+
+
 def test_csv_quotes_names(spark, scratch_dir):
     # Made-up customer names with a comma and quotes.
     card = spark.createDataFrame(
