@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.llm import line_dedup, packing, pieces, quality, surrogates, text_links, toxicity, vector_links, vector_search, warc
+from fieldlens.llm import line_dedup, packing, pieces, quality, quality_rules, surrogates, text_links, toxicity, vector_links, vector_search, warc
 from fieldlens.llm.samples import fold
 from fieldlens.llm.steps import written
 from fieldlens.sources.tables import new_run_dir, read_table
@@ -27,6 +27,13 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= quality.KEEP_FROM).cast("int"))
 
 
+def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statistics of every document and whether the quality rules keep it."""
+    documents = read_table(spark, base_dir, "documents")
+    rules = quality_rules.QualityRules(quality_rules.train(documents, read_table(spark, base_dir, "labels")))
+    return documents.select("doc_id", rules.judge(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity score and toxic sentences of every document; a third of the labels is held out."""
     documents = read_table(spark, base_dir, "documents")

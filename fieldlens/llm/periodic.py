@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from fieldlens.llm.wordhash import batches_of
-from fieldlens.llm.wordids import number_words
+from fieldlens.llm.wordids import group_equal, number_words
 
 #: A run repeats its period at least so many times and has at least so many words.
 FEWEST_ROUNDS = 4
@@ -80,15 +80,6 @@ class Blocks(NamedTuple):
     high: np.ndarray
 
 
-def _grouped(keys: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of rows by ascending ``groups``, then ``keys``, and for each the place of its first equal."""
-    order = np.lexsort((keys, groups))
-    keys, groups = keys[order], groups[order]
-    is_new = np.ones(len(keys), bool)
-    is_new[1:] = (keys[1:] != keys[:-1]) | (groups[1:] != groups[:-1])
-    return order, np.flatnonzero(is_new)[np.cumsum(is_new) - 1]
-
-
 def suffix_ranges(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, Blocks]:
     """Suffix array of numbered words, and the ranges in it of all repeated aligned blocks.
 
@@ -98,7 +89,7 @@ def suffix_ranges(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, Blocks
     """
     words, lengths = len(ids), np.diff(ends, prepend=0)
     text_of = np.repeat(np.arange(len(ends)), lengths)
-    suffixes, first = _grouped(ids, text_of)
+    suffixes, first = group_equal(ids, text_of)
     # Equal classes stand for equal words so far; what lies behind a text's end equals no word.
     class_of, text_end = np.empty(words + 1, np.int64), ends[text_of]
     class_of[suffixes] = first
@@ -119,7 +110,7 @@ def suffix_ranges(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, Blocks
             return suffixes, Blocks(*map(np.concatenate, zip(*found)))
         following = active + size // 2
         after = np.where(following < text_end[active], class_of[following], -1)
-        order, first = _grouped(after, first)
+        order, first = group_equal(after, first)
         suffixes[slots] = active[order]
         class_of[active[order]] = slots[first]
 

@@ -36,3 +36,12 @@ def number_words(texts: Sequence[str | None]) -> NumberedWords:
     numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
     ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
     return NumberedWords(words, ids, ends)
+
+
+def group_equal(keys: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of rows by ascending ``groups``, then ``keys``, and for each the place of its first equal."""
+    order = np.lexsort((keys, groups))
+    keys, groups = keys[order], groups[order]
+    is_new = np.ones(len(keys), bool)
+    is_new[1:] = (keys[1:] != keys[:-1]) | (groups[1:] != groups[:-1])
+    return order, np.flatnonzero(is_new)[np.cumsum(is_new) - 1]
