@@ -15,6 +15,8 @@ from fieldlens.llm.steps import written
 from fieldlens.sources.tables import new_run_dir, read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: Bytes of words that packing remembers here: its workers still hold memory of earlier stages.
+REMEMBERED_BYTES = 50_000_000
 #: Key of the surrogates for personal data; pass your own to :func:`replace_personal_data`.
 SURROGATE_KEY = "fieldlens"
 
@@ -45,7 +47,7 @@ def replace_personal_data(spark: SparkSession, documents: DataFrame, base_dir: s
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every document and their place in training sequences."""
-    pieces = packing.tokenize(documents, packing.read_tokenizer())
+    pieces = packing.tokenize(documents, packing.read_tokenizer(), remembered_bytes=REMEMBERED_BYTES)
     return packing.pack(pieces, packing.packing_tasks(documents))
 
 

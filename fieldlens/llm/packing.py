@@ -16,20 +16,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fieldlens.llm.wordhash import batches_of
+
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
 #: Documents packed together in one task. More fill sequences slightly better, fewer spread
 #: the work wider; with this many, about one sequence in a thousand could be saved.
 DOCUMENTS_PER_TASK = 40_000
-#: Words whose ids a Python worker remembers, twice over: the latest and those before them.
-REMEMBERED_WORDS = 800_000
+#: Bytes that a Python worker's remembered words may take: half for the latest, half for those before them.
+REMEMBERED_BYTES = 300_000_000
+#: Longer words aren't remembered.
+LONGEST_REMEMBERED = 100
+#: Characters of text tokenized at a time.
+BATCH_CHARS = 1 << 22
 
 #: Characters at which str.split() cuts a text though tokenizers see no white space there.
 _OTHER_GAPS = ("\x1c", "\x1d", "\x1e", "\x1f")
+#: What a remembered word and its ids take besides their own bytes, about.
+_ENTRY_BYTES = 180
 
 
 class WordTokenizer:
@@ -39,10 +48,11 @@ class WordTokenizer:
     equal those of encoding the text as a whole.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, remembered_bytes: int = REMEMBERED_BYTES) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
+        self._most, self._bytes = remembered_bytes // 2, 0
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -58,7 +68,7 @@ class WordTokenizer:
             return ids
         ids = self._older.get(word)
         if ids is None:
-            if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
+            if len(word) > 1 and word[-1] in ".," and word[-2].isalpha() and word[-2] != "İ":
                 plain, mark = word[:-1], self._find(word[-1])
             elif word.isalpha() and "Σ" not in word and word.lower() != word:
                 plain, mark = word.lower(), b""
@@ -71,7 +81,9 @@ class WordTokenizer:
                 ids = self._find(plain) + mark
                 if not repeated:
                     return ids
-        self._known[word] = ids
+        if len(word) <= LONGEST_REMEMBERED:
+            self._known[word] = ids
+            self._bytes += _ENTRY_BYTES + len(word) + len(ids)
         return ids
 
     def ids(self, text: str | None) -> bytes:
@@ -80,8 +92,8 @@ class WordTokenizer:
             return b""
         if any(gap in text for gap in _OTHER_GAPS):
             return self._encode(text)
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known, self._older = {}, self._known
+        if self._bytes > self._most:
+            self._known, self._older, self._bytes = {}, self._known, 0
         known, find = self._known.get, self._find
         return b"".join([known(word) or find(word) for word in text.split()])
 
@@ -89,11 +101,11 @@ class WordTokenizer:
 _tokenizers: dict[int, WordTokenizer] = {}
 
 
-def _tokenizer(definition: str) -> WordTokenizer:
+def _tokenizer(definition: str, remembered_bytes: int) -> WordTokenizer:
     """One tokenizer per Python worker, with the words that earlier tasks have met."""
-    key = hash(definition)
+    key = hash((definition, remembered_bytes))
     if key not in _tokenizers:
-        _tokenizers[key] = WordTokenizer(definition)
+        _tokenizers[key] = WordTokenizer(definition, remembered_bytes)
     return _tokenizers[key]
 
 
@@ -103,24 +115,28 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def tokenize(documents: DataFrame, definition: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
+def tokenize(
+    documents: DataFrame, definition: str, size: int = SEQUENCE_TOKENS, remembered_bytes: int = REMEMBERED_BYTES
+) -> DataFrame:
     """Pieces of at most ``size`` tokens: doc_id, piece, start, length and ids.
 
     ``ids`` holds little-endian unsigned 32-bit integers. The definition travels with the job,
-    so executors need no tokenizer file.
+    so executors need no tokenizer file. Fewer ``remembered_bytes`` take less memory and more time.
     """
     end = np.array([END_TOKEN], "<u4").tobytes()
 
     def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _tokenizer(definition)
+        tokenizer = _tokenizer(definition, remembered_bytes)
         for frame in frames:
-            rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = tokenizer.ids(text) + end
-                for piece, start in enumerate(range(0, len(ids), 4 * size)):
-                    part = ids[start : start + 4 * size]
-                    rows.append((doc_id, piece, start // 4, len(part) // 4, part))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+            doc_ids, texts = frame["doc_id"].tolist(), frame["text"].tolist()
+            for low, high in batches_of(texts, BATCH_CHARS):
+                rows = []
+                for doc_id, text in zip(doc_ids[low:high], texts[low:high]):
+                    ids = tokenizer.ids(text) + end
+                    for piece, start in enumerate(range(0, len(ids), 4 * size)):
+                        part = ids[start : start + 4 * size]
+                        rows.append((doc_id, piece, start // 4, len(part) // 4, part))
+                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return documents.select("doc_id", "text").mapInPandas(pieces, schema)
@@ -167,14 +183,18 @@ def pack(pieces: DataFrame, tasks: int, size: int = SEQUENCE_TOKENS) -> DataFram
     dealt = pieces.repartition(tasks, "doc_id", "piece").sortWithinPartitions(F.desc("length"), "doc_id", "piece")
     numbered = dealt.withColumn("sequence_id", F.spark_partition_id().cast("long"))
 
-    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Arrow batches pass token ids through as they are; frames would copy them.
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = SumOfSquares(size)
-        for frame in frames:
-            placed = np.array([packer.place(length) for length in frame["length"]], np.int64).reshape(-1, 2)
-            yield frame.assign(sequence_id=(frame["sequence_id"].to_numpy() << 32) + placed[:, 0], offset=placed[:, 1])
+        for batch in batches:
+            placed = np.array([packer.place(length) for length in batch.column("length").to_pylist()], np.int64).reshape(-1, 2)
+            task = batch.column("sequence_id").to_numpy() << 32
+            columns = dict(zip(batch.schema.names, batch.columns))
+            columns |= {"sequence_id": pa.array(task + placed[:, 0]), "offset": pa.array(placed[:, 1])}
+            yield pa.RecordBatch.from_pydict(columns)
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in numbered.dtypes)
-    return numbered.mapInPandas(place, schema + ", offset long")
+    return numbered.mapInArrow(place, schema + ", offset long")
 
 
 def packing_tasks(documents: DataFrame) -> int:

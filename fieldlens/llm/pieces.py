@@ -26,8 +26,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 WORD_MARK = "▁"
-#: Words whose pieces a Python worker remembers, twice over: the latest and those before them.
-REMEMBERED_WORDS = 600_000
+#: Bytes that a Python worker's remembered words may take: half for the latest, half for those before them.
+REMEMBERED_BYTES = 120_000_000
+#: Longer words aren't remembered.
+LONGEST_REMEMBERED = 100
+#: Pairs of neighbouring pieces that a Python worker remembers.
+REMEMBERED_PAIRS = 150_000
 
 #: No piece continues over a space that follows a letter or over a line end, so texts are encoded
 #: in parts: spaces with the word behind them, or a line end.
@@ -57,6 +61,10 @@ def read_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(text_ids, {piece: model.get_score(number) for piece, number in text_ids.items()}, byte_ids)
 
 
+#: What a remembered word and its ids take besides their own bytes, about.
+_ENTRY_BYTES = 180
+
+
 class PieceTransducer:
     """Encodes texts to piece ids and decodes them."""
 
@@ -67,6 +75,7 @@ class PieceTransducer:
         self._neighbours: dict[tuple[str, str], bool] = {}
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
+        self._bytes = 0
         self._spelled = {number: piece.replace(WORD_MARK, " ").encode() for piece, number in self._pieces.items()}
         self._spelled |= {number: bytes([value]) for value, number in enumerate(self._byte_ids)}
 
@@ -74,6 +83,8 @@ class PieceTransducer:
         """Whether merging the characters of both ends with exactly these two pieces."""
         key = (before, piece)
         if key not in self._neighbours:
+            if len(self._neighbours) >= REMEMBERED_PAIRS:
+                self._neighbours.clear()
             symbols = list(before + piece)
             while len(symbols) > 1:
                 joined = [left + right for left, right in zip(symbols, symbols[1:])]
@@ -111,15 +122,17 @@ class PieceTransducer:
         ids = self._older.get(part)
         if ids is None:
             ids = np.array(self._shortest_path(part.replace(" ", WORD_MARK)), "<i4").tobytes()
-        self._known[part] = ids
+        if len(part) <= LONGEST_REMEMBERED:
+            self._known[part] = ids
+            self._bytes += _ENTRY_BYTES + len(part) + len(ids)
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """Piece ids of a whole text."""
         if not text:
             return np.zeros(0, np.int32)
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known, self._older = {}, self._known
+        if 2 * self._bytes > REMEMBERED_BYTES:
+            self._known, self._older, self._bytes = {}, self._known, 0
         known, find = self._known.get, self._find
         return np.frombuffer(b"".join([known(part) or find(part) for part in _PARTS.findall(" " + text.replace(WORD_MARK, " "))]), "<i4")
 
