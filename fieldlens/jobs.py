@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.functions import labels
-from fieldlens.operators import activity, approx, effectiveness, filters, sales
-from fieldlens.plans import presets, reports, territory
-from fieldlens.sources import export, snapshot, tables
+from fieldlens.operators import activity, approx, audit, effectiveness, filters, forecast, names, response, restatements, sales
+from fieldlens.plans import presets, refresh, reports, territory
+from fieldlens.sources import export, export_versions, snapshot, tables, uploads
 from fieldlens.sources.schema import normalize_calls, normalize_sales
 
 # The example selection of the filter jobs: one year and one brand of sales,
@@ -39,6 +39,10 @@ def load_presets(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_table(spark, base_dir, tables.FILTER_PRESETS)
 
 
+def load_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tables.read_table(spark, base_dir, tables.WORKBOOK_UPLOADS)
+
+
 # --- typing and filtering -------------------------------------------------------------
 
 
@@ -394,3 +398,72 @@ def replace_territory_snapshot(spark: SparkSession, base_dir: str, table: str |
     return snapshot.replace_territory_snapshot(
         spark, load_sales(spark, base_dir), load_workbooks(spark, base_dir), target
     )
+
+
+# --- landed workbook files ------------------------------------------------------------
+
+
+def ingest_workbook_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed files that must be skipped: upload_id, file_name, reason and missing columns."""
+    return uploads.bad_uploads(load_uploads(spark, base_dir))
+
+
+def refresh_territories(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Publish every territory's newest good export under ``root`` and return its headline figures."""
+    run_dir = tables.new_run_dir(spark, "territories")
+    return refresh.refresh_territories(spark, load_uploads(spark, base_dir), root or f"{run_dir}/published", f"{run_dir}/work")
+
+
+def restated_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per territory and month: lines removed and added by the newest export, and the change in net sales."""
+    found = uploads.decode(load_uploads(spark, base_dir), tables.new_run_dir(spark, "restated"))
+    return restatements.restated_sales(found.files, found.sales)
+
+
+def sales_line_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every state of each territory's sales lines, with the exports that first and last held it."""
+    found = uploads.decode(load_uploads(spark, base_dir), tables.new_run_dir(spark, "history"))
+    return restatements.sales_line_history(found.files, found.sales)
+
+
+def compact_published_sales(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Publish every good export as a version of ``table``, compact it, and total its current lines.
+
+    Returns lines and net sales per territory and year.
+    """
+    run_dir = tables.new_run_dir(spark, "export-versions")
+    found = uploads.decode(load_uploads(spark, base_dir), f"{run_dir}/work")
+    table = table or f"{run_dir}/published"
+    export_versions.publish_exports(found.files, found.sales, table)
+    export_versions.compact(spark, table)
+    lines = export_versions.read_current_lines(spark, table)
+    return sales.sales_by_territory_and_year(lines)
+
+
+# --- data quality and effects of calls ------------------------------------------------
+
+
+def audit_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per exported workbook: repeated, undated and unmatched rows, and the sales counted twice."""
+    raw_sales, raw_calls = (tables.read_table(spark, base_dir, name) for name in (tables.SALES_LINES, tables.REP_CALLS))
+    return audit.audit_exports(load_workbooks(spark, base_dir), raw_sales, raw_calls)
+
+
+def reconcile_customer_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Called customers without sales under their exact name, and the sales name each stands for."""
+    return names.reconcile_customer_names(load_calls(spark, base_dir), load_sales(spark, base_dir))
+
+
+def sales_response_by_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of a customer's calls with its sales zero to six months later."""
+    return response.sales_response_by_lag(load_sales(spark, base_dir), load_calls(spark, base_dir))
+
+
+def sales_after_presentation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product: sales to a customer in the three months before and after a call that presented it."""
+    return response.sales_after_presentation(load_sales(spark, base_dir), load_calls(spark, base_dir))
+
+
+def forecast_customer_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer: sales of the latest three months, what was expected, and a forecast of the next three."""
+    return forecast.forecast_customer_sales(load_sales(spark, base_dir))

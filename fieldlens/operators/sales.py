@@ -47,6 +47,12 @@ def sales_by_segment(sales: DataFrame) -> DataFrame:
     return _sales_by(sales, "segment")
 
 
+def sales_by_territory_and_year(sales: DataFrame) -> DataFrame:
+    """Lines and net sales per territory and year; lines without a year are a year of their own."""
+    totals = sales.groupBy("territory", "year").agg(F.count("*").alias("lines"), exact_sum("net_sales").alias("net_sales"))
+    return totals.select("territory", "year", "lines", as_double("net_sales").alias("net_sales"))
+
+
 def top_product(sales: DataFrame) -> DataFrame:
     """The product group with the largest net sales; no row without any product group."""
     return pick_best(sales_by_product(sales), "net_sales", "product_group")

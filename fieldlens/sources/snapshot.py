@@ -10,6 +10,7 @@ Layout under the snapshot root::
 
     versions/<version>/sales/year=<y>/part-*.parquet
     versions/<version>/calls/part-*.parquet
+    versions/<version>/<other table>/part-*.parquet
     manifests/<version>/part-*.parquet   (version, sales_rows, call_rows, loaded_at)
 
 Old versions are kept; removing them is left to the storage's retention rules.
@@ -37,9 +38,12 @@ def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_snapshot(spark: SparkSession, sales: DataFrame, calls: DataFrame, root: str) -> DataFrame:
+def publish_snapshot(
+    spark: SparkSession, sales: DataFrame, calls: DataFrame, root: str, others: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Write ``sales`` (partitioned by year) and ``calls`` as the new current snapshot.
 
+    ``others`` are further tables, by name, that become current together with them.
     Returns one row read back from what was written: ``sales_rows``,
     ``call_rows`` and ``loaded_at`` (local time, ``dd/MM/yyyy HH:mm``).
     """
@@ -47,6 +51,8 @@ def publish_snapshot(spark: SparkSession, sales: DataFrame, calls: DataFrame, ro
     version_dir = f"{root}/versions/{version}"
     sales.write.mode("errorifexists").partitionBy("year").parquet(f"{version_dir}/sales")
     calls.write.mode("errorifexists").parquet(f"{version_dir}/calls")
+    for name, table in (others or {}).items():
+        table.write.mode("errorifexists").parquet(f"{version_dir}/{name}")
     sales_rows = spark.read.parquet(f"{version_dir}/sales").count()
     call_rows = spark.read.parquet(f"{version_dir}/calls").count()
     manifest = spark.range(1).select(
@@ -67,9 +73,14 @@ def current_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The (sales, calls) tables of the current snapshot."""
+    sales, calls = read_tables(spark, root, "sales", "calls")
+    return sales, calls
+
+
+def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    """The named tables of the current snapshot, all of one version."""
     version = current_manifest(spark, root).select("version").first()[0]
-    version_dir = f"{root}/versions/{version}"
-    return spark.read.parquet(f"{version_dir}/sales"), spark.read.parquet(f"{version_dir}/calls")
+    return [spark.read.parquet(f"{root}/versions/{version}/{name}") for name in names]
 
 
 def current_exports(workbooks: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reading the CRM export tables and locating the shared working folder.
 
-The four tables are Parquet folders or files under one base path:
-``sales_lines``, ``rep_calls``, ``workbooks`` and ``filter_presets``.
+The tables are Parquet folders or files under one base path: ``sales_lines``,
+``rep_calls``, ``workbooks``, ``filter_presets`` and ``workbook_uploads``.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ SALES_LINES = "sales_lines"
 REP_CALLS = "rep_calls"
 WORKBOOKS = "workbooks"
 FILTER_PRESETS = "filter_presets"
+WORKBOOK_UPLOADS = "workbook_uploads"
 
 
 def table_path(base_dir: str, name: str) -> str:
