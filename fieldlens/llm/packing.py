@@ -16,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -181,20 +180,19 @@ def pack(pieces: DataFrame, tasks: int, size: int = SEQUENCE_TOKENS) -> DataFram
     own. The order within a task is fixed, so a task that runs again gives the same result.
     """
     dealt = pieces.repartition(tasks, "doc_id", "piece").sortWithinPartitions(F.desc("length"), "doc_id", "piece")
-    numbered = dealt.withColumn("sequence_id", F.spark_partition_id().cast("long"))
 
-    # Arrow batches pass token ids through as they are; frames would copy them.
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        _tokenizers.clear()
         packer = SumOfSquares(size)
-        for batch in batches:
-            placed = np.array([packer.place(length) for length in batch.column("length").to_pylist()], np.int64).reshape(-1, 2)
-            task = batch.column("sequence_id").to_numpy() << 32
-            columns = dict(zip(batch.schema.names, batch.columns))
-            columns |= {"sequence_id": pa.array(task + placed[:, 0]), "offset": pa.array(placed[:, 1])}
-            yield pa.RecordBatch.from_pydict(columns)
-
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in numbered.dtypes)
-    return numbered.mapInArrow(place, schema + ", offset long")
+        for lengths in parts:
+            yield pd.DataFrame([packer.place(length) for length in lengths], columns=["sequence", "offset"], dtype="int64")
+
+    # Only the lengths travel to Python, in the order of the rows; token ids stay where they are.
+    placed = F.pandas_udf(place, "sequence long, offset long").asNondeterministic()("length")
+    task = F.shiftleft(F.spark_partition_id().cast("long"), 32)
+    columns = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
+    found = dealt.select(*columns, placed.alias("placed"))
+    return found.select(*columns, (task + F.col("placed.sequence")).alias("sequence_id"), F.col("placed.offset").alias("offset"))
 
 
 def packing_tasks(documents: DataFrame) -> int:
