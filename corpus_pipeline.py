@@ -17,8 +17,6 @@ from fieldlens.sources.tables import new_run_dir, read_table
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 #: Bytes of words that packing remembers here: its workers still hold memory of earlier stages.
 REMEMBERED_BYTES = 50_000_000
-#: Key of the surrogates for personal data; pass your own to :func:`replace_personal_data`.
-SURROGATE_KEY = "fieldlens"
 
 
 def keep_good_documents(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
@@ -40,9 +38,10 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, base_dir:
     return documents.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*COLUMNS)
 
 
-def replace_personal_data(spark: SparkSession, documents: DataFrame, base_dir: str, key: str = SURROGATE_KEY) -> DataFrame:
-    """Replace personal data and secrets by surrogates of the same form."""
-    return surrogates.replace_entities(documents, key).select(*COLUMNS)
+def replace_personal_data(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
+    """Replace personal data and secrets by surrogates of the same form, under the session's key."""
+    replaced = surrogates.replace_entities(documents, surrogates.session_key(spark))
+    return replaced.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:

@@ -80,9 +80,10 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
         "refers_to",
     )
     holders = captures.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("holder"))
-    return captures.drop("record_id").join(holders, "refers_to", "left").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("holder").alias("refers_to")
-    )
+    about = ["page_id", "payload_bytes", "payload_digest", "record_type"]
+    # Responses refer to nothing; joined as well, their nulls would all meet in one task.
+    revisits = captures.where("refers_to is not null").join(holders, "refers_to", "left").select(*about, F.col("holder").alias("refers_to"))
+    return captures.where("refers_to is null").select(*about, F.lit(None).cast("long").alias("refers_to")).union(revisits)
 
 
 def linked_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,7 +108,7 @@ def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> Data
 def documents_with_surrogates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with personal data and secrets replaced, and the number of replacements."""
     documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    replaced = surrogates.replace_entities(documents, "fieldlens", report="replacements")
+    replaced = surrogates.replace_entities(documents, surrogates.session_key(spark), report="replacements")
     return replaced.select("doc_id", "text", F.size("replacements").alias("n_replaced"))
 
 

@@ -5,21 +5,27 @@ form of what it replaces: digits become digits, letters become letters of the sa
 case, vowels stay vowels in names, and separators stay. Given names change within their gender,
 payment card numbers keep a valid check digit, and address octets stay below 256.
 
+A name is found behind a title, and from then on wherever its words stand in the same text: after
+"Mr John Smith", "John" and "Smith" are replaced throughout, each by its own surrogate, so mentions of
+one person still agree.
+
 Surrogates are distinct by construction. Character by character, a value moves around the ring
 of characters of its kind by a distance drawn from a secret key and the original characters
 before it. Whoever holds the key can therefore undo each step from the left, so no two values of
 a form share a surrogate, and the same value gets the same surrogate in every document. The
 first step is never zero, so no value stands for itself. Values that begin alike keep alike
-beginnings. :func:`collisions` checks a set of replacements for exceptions.
+beginnings. :func:`collisions` checks a set of replacements for exceptions, such as a rare name that
+is respelled into a common one.
 
 A null text stays null, and texts without entities stay as they are.
 """
 
 from __future__ import annotations
 
+import secrets
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DIGITS = "0123456789"
@@ -41,6 +47,19 @@ GIVEN_NAMES = (
 )
 
 
+#: Setting of the session that holds the secret key.
+KEY_SETTING = "spark.fieldlens.surrogateKey"
+
+
+def session_key(spark: SparkSession) -> str:
+    """The key that the session sets, else a new random one.
+
+    With the same key, values keep their surrogates from run to run. Whoever knows it can tell the
+    originals, so none is built in.
+    """
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
 class Entity(NamedTuple):
     """A kind of entity and its pattern."""
 
@@ -73,6 +92,7 @@ ENTITIES = (
     Entity("national id", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
     Entity("name", _TITLE + r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+){0,2}"),
 )
+_NAME = r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+){0,2}"
 #: A text without any of these holds no entity; checked first, since most texts are clean.
 _HINT = r"[@\d]|" + _KEYWORD + r"|\b(?:Mr|Mrs|Ms|Dr|Mme|Herr|Frau|Señora?|Monsieur|Madame)\b"
 
@@ -138,17 +158,18 @@ def _card(key: str, value: Column) -> Column:
 
 
 def _name(key: str, value: Column) -> Column:
-    """A name: a known given name moves within its gender's list, the rest is respelled."""
-    given = F.substring_index(value, " ", 1)
-    rest = F.substr(value, F.length(given) + 1)
-    family = F.when(rest == "", "").otherwise(F.concat(F.lit(" "), _spelled(key, F.substr(rest, F.lit(2)), NAME_RINGS)))
-    out = F.when(F.lit(False), value)
-    for names in GIVEN_NAMES:
-        known = F.array(*map(F.lit, names))
-        place = F.array_position(known, given)
-        next_place = (place - 1 + _distance(key, F.lit(""), F.lit(len(names) - 1))) % len(names) + 1
-        out = out.when((place > 0) & (rest != ""), F.concat(F.element_at(known, next_place.cast("int")), family))
-    return out.otherwise(_spelled(key, value, NAME_RINGS))
+    """A name, word by word: a known given name moves within its gender's list, others are respelled."""
+
+    def replaced(word: Column) -> Column:
+        out = F.when(F.lit(False), word)
+        for names in GIVEN_NAMES:
+            known = F.array(*map(F.lit, names))
+            place = F.array_position(known, word)
+            next_place = (place - 1 + _distance(key, F.lit(""), F.lit(len(names) - 1))) % len(names) + 1
+            out = out.when(place > 0, F.element_at(known, next_place.cast("int")))
+        return out.otherwise(_spelled(key, word, NAME_RINGS))
+
+    return F.array_join(F.transform(F.split(value, " "), replaced), " ")
 
 
 def surrogate(value: Column, key: str) -> Column:
@@ -163,7 +184,7 @@ def surrogate(value: Column, key: str) -> Column:
         # Country codes of phone numbers and top-level domains of addresses stay.
         .when(value.startswith("+"), _kept_ends(key, value, r"(?<!.)\+\d{1,3}(?=[ .(-])"))
         .when(value.contains("@"), _kept_ends(key, value, r"\.[A-Za-z]+(?!.)"))
-        .when(whole(r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+){0,2}"), _name(key, value))
+        .when(whole(_NAME), _name(key, value))
         .otherwise(_spelled(key, value, CODE_RINGS))
     )
 
@@ -191,16 +212,24 @@ def replace_entities(documents: DataFrame, key: str, text: str = "text", report:
     Pass the name of a new column as ``report`` to get the replacements as well, as an array of
     (original, surrogate).
     """
-    found, pairs = "found entities of " + text, report or "replacements in " + text
-    with_found = documents.withColumn(found, entities(F.col(text)))
+    found, pairs, pattern = "found entities of " + text, report or "replacements in " + text, "names in " + text
+    first_found = documents.withColumn(found, entities(F.col(text)))
+    # What to look for in texts that name somebody: any entity, or a word of a name found in them.
+    named = F.filter(F.col(found), lambda value: value.rlike(f"^(?:{_NAME})$"))
+    words = F.array_join(F.array_distinct(F.flatten(F.transform(named, lambda value: F.split(value, " ")))), "|")
+    with_names = F.concat(F.lit(_any_entity() + r"|(?<![\p{L}\d])(?:"), words, F.lit(r")(?![\p{L}\d])"))
+    looked_for = first_found.withColumn(pattern, F.when(F.size(named) > 0, with_names))
+    has_names = F.col(pattern).isNotNull()
+    all_found = F.when(has_names, F.regexp_extract_all(F.col(text), F.col(pattern), F.lit(0))).otherwise(F.col(found))
+    with_found = looked_for.withColumn(found, all_found)
     swap = lambda value: F.struct(value.alias("original"), surrogate(value, key).alias("surrogate"))
     with_pairs = with_found.withColumn(pairs, F.transform(F.col(found), swap))
     # The text between entities, and after each piece but the last the surrogate that follows.
-    between = F.split(F.col(text), _any_entity(), -1)
+    between = F.when(has_names, F.split(F.col(text), F.col(pattern), -1)).otherwise(F.split(F.col(text), _any_entity(), -1))
     follow = F.concat(F.transform(F.col(pairs), lambda pair: pair["surrogate"]), F.array(F.lit("")))
     replaced = F.array_join(F.zip_with(between, follow, lambda piece, new: F.concat(piece, new)), "")
     changed = F.when(F.size(found) > 0, replaced).otherwise(F.col(text))
-    out = with_pairs.withColumn(text, changed).drop(found)
+    out = with_pairs.withColumn(text, changed).drop(found, pattern)
     return out if report else out.drop(pairs)
 
 

@@ -58,7 +58,7 @@ def _record(kind: Column, record_id: Column, content_type: str, fields: list[tup
     lines = [
         F.concat(F.lit("WARC/1.1\r\nWARC-Type: "), kind),
         F.concat(F.lit("WARC-Record-ID: "), record_id),
-        F.date_format(F.current_timestamp(), "'WARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "'WARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'"),
         *(F.concat(F.lit(f"{name}: "), value) for name, value in fields),
         F.lit(f"Content-Type: {content_type}"),
         F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")),

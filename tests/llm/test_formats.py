@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -120,6 +121,34 @@ def test_phone_numbers_end_before_the_next_number(spark):
     assert {row.text: row.found for row in rows} == texts
 
 
+def test_every_mention_of_a_found_name_is_replaced(spark):
+    # Made-up sentences; the last one names nobody.
+    texts = [
+        "Mr John Smith arrived. Later John Smith left, and Smith's son John called Smithson (smith).",
+        "Dr Ivanova met Frau Müller-Lüdenscheidt. Müller-Lüdenscheidt, Ivanova!",
+        "John Smith arrived.",
+        None,
+    ]
+    table = spark.createDataFrame([(number, text) for number, text in enumerate(texts)], "doc_id long, text string")
+    rows = [row.text for row in surrogates.replace_entities(table, "key").orderBy("doc_id").collect()]
+    given, family = rows[0].split()[1:3]
+    family = family.rstrip(".")
+    assert given in surrogates.GIVEN_NAMES[0] and given != "John" and family != "Smith"
+    assert rows[0] == texts[0].replace("Smithson", "#").replace("Smith", family).replace("John", given).replace("#", "Smithson")
+    met, guest = re.fullmatch(r"Dr (\S+) met Frau (\S+)\. \2, \1!", rows[1]).groups()
+    assert met != "Ivanova" and guest != "Müller-Lüdenscheidt"
+    assert rows[2:] == texts[2:]
+
+
+def test_session_key_is_set_or_random(spark):
+    assert surrogates.session_key(spark) != surrogates.session_key(spark)
+    spark.conf.set(surrogates.KEY_SETTING, "mine")
+    try:
+        assert surrogates.session_key(spark) == "mine"
+    finally:
+        spark.conf.unset(surrogates.KEY_SETTING)
+
+
 def test_addresses_with_leading_zeros_get_surrogates_of_their_own(spark):
     addresses = ["1.2.3.4", "1.2.3.04", "01.2.3.4", "01.2.3.04"]
     table = spark.createDataFrame([(address,) for address in addresses], "text string")
