@@ -16,7 +16,9 @@ from fieldlens.sources.tables import new_run_dir, read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 #: Bytes of words that packing remembers here: its workers still hold memory of earlier stages.
-REMEMBERED_BYTES = 50_000_000
+REMEMBERED_BYTES = 20_000_000
+#: Documents packed together in one task. They carry their token ids here, which a task sorts.
+PACKED_TOGETHER = 10_000
 
 
 def keep_good_documents(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def replace_personal_data(spark: SparkSession, documents: DataFrame, base_dir: s
 def pack_sequences(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every document and their place in training sequences."""
     pieces = packing.tokenize(documents, packing.read_tokenizer(), remembered_bytes=REMEMBERED_BYTES)
-    return packing.pack(pieces, packing.packing_tasks(documents))
+    return packing.pack(pieces, packing.packing_tasks(documents, PACKED_TOGETHER))
 
 
 STAGES = [

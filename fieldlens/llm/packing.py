@@ -195,6 +195,6 @@ def pack(pieces: DataFrame, tasks: int, size: int = SEQUENCE_TOKENS) -> DataFram
     return found.select(*columns, (task + F.col("placed.sequence")).alias("sequence_id"), F.col("placed.offset").alias("offset"))
 
 
-def packing_tasks(documents: DataFrame) -> int:
+def packing_tasks(documents: DataFrame, per_task: int = DOCUMENTS_PER_TASK) -> int:
     """How many tasks to pack the documents in, by their number."""
-    return -(-max(1, documents.count()) // DOCUMENTS_PER_TASK)
+    return -(-max(1, documents.count()) // per_task)
