@@ -14,6 +14,8 @@ BANDS = 25
 BAND_SLOTS = 4
 #: Bits of each slot kept for estimates.
 SLOT_BITS = 4
+#: 64-bit integers of a set's parity bits.
+PARITY_LONGS = 16
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -88,6 +90,20 @@ def bit_planes(least: np.ndarray) -> np.ndarray:
     return np.packbits(planes.reshape(len(least), -1), axis=1).view(np.int64)
 
 
+def parity_bits(sets: list[np.ndarray]) -> np.ndarray:
+    """Per set, for each of 64 * PARITY_LONGS hashed places, whether an odd number of elements fall there.
+
+    Every element that only one of two sets holds turns one bit, so two sets differ in at least
+    as many elements as their parities differ in bits.
+    """
+    owner = np.repeat(np.arange(len(sets)), [len(part) for part in sets])
+    values = np.concatenate([*sets, np.zeros(0, np.uint64)])
+    bits = np.zeros(len(sets) * PARITY_LONGS, np.uint64)
+    place = owner * PARITY_LONGS + ((values >> np.uint64(6)) % np.uint64(PARITY_LONGS)).astype(np.int64)
+    np.bitwise_xor.at(bits, place, np.uint64(1) << (values & np.uint64(63)))
+    return bits.view(np.int64).reshape(len(sets), PARITY_LONGS)
+
+
 def fewest_agreeing(similarity: float) -> int:
     """Slots in which sets of this similarity agree at least, but for one pair in a million."""
     agree = similarity + (1 - similarity) / (1 << SLOT_BITS)

@@ -3,8 +3,10 @@
 Documents with equal shingle sets are one class from the start. Signatures are cut into bands,
 and classes that share a band's key are candidates. Of each key's classes the first is compared
 with all others; most groups of copies are joined by that alone. Where a key still holds
-several components, the pairs across components whose signatures agree well enough are compared
-too, so no candidate link is lost and no pair within a component is ever listed.
+several components, the pairs across components are looked at too, so no candidate link is lost
+and no pair within a component is ever listed. Parity bits of the full sets give a lower bound of
+the shingles in which two documents differ; that rules out nearly all pairs just below the
+threshold inside the join, and only the others are compared on full sets.
 
 Documents without words are empty and link with nothing. Two sets as similar as the threshold
 are missed with a probability of about one in 500,000.
@@ -22,7 +24,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.llm.components import components
-from fieldlens.llm.shingles import SLOT_BITS, SLOTS, band_keys, bit_planes, fewest_agreeing, shingle_sets, signatures
+from fieldlens.llm.shingles import (
+    PARITY_LONGS,
+    SLOT_BITS,
+    SLOTS,
+    band_keys,
+    bit_planes,
+    fewest_agreeing,
+    parity_bits,
+    shingle_sets,
+    signatures,
+)
 from fieldlens.llm.steps import written
 from fieldlens.llm.wordhash import batches_of
 
@@ -59,10 +71,16 @@ def _sets(documents: DataFrame, words: int) -> DataFrame:
         for frame in frames:
             texts = frame["text"].tolist()
             for low, high in batches_of(texts):
-                sets = [part.view(np.int64) for part in shingle_sets(texts[low:high], words)]
-                yield pd.DataFrame({"node": frame["doc_id"].iloc[low:high].to_numpy(), "shingles": sets})
+                sets = shingle_sets(texts[low:high], words)
+                yield pd.DataFrame(
+                    {
+                        "node": frame["doc_id"].iloc[low:high].to_numpy(),
+                        "shingles": [part.view(np.int64) for part in sets],
+                        "parity": list(parity_bits(sets)),
+                    }
+                )
 
-    return documents.select("doc_id", "text").mapInPandas(build, "node long, shingles array<long>")
+    return documents.select("doc_id", "text").mapInPandas(build, "node long, shingles array<long>, parity array<long>")
 
 
 def _agreeing(left: str, right: str) -> Column:
@@ -74,6 +92,14 @@ def _agreeing(left: str, right: str) -> Column:
     return F.lit(SLOTS) - differ[0] - differ[1]
 
 
+def _differing(left: str, right: str) -> Column:
+    """Least number of shingles that only one of two sets holds, from their parity bits."""
+    return reduce(
+        lambda a, b: a + b,
+        [F.bit_count(F.col(left)[place].bitwiseXOR(F.col(right)[place])) for place in range(PARITY_LONGS)],
+    )
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
@@ -105,13 +131,19 @@ def near_duplicates(documents: DataFrame, work_dir: str, words: int = SHINGLE_WO
 
     placed = buckets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_buckets = placed.where("node <> pivot").join(mixed.select("key"), "key").join(classes.select("node", "planes"), "node")
-    open_buckets = written(open_buckets.select("key", "node", "component", "planes"), f"{work_dir}/open")
-    other = open_buckets.select(
-        "key", F.col("node").alias("b"), F.col("component").alias("other"), F.col("planes").alias("other_planes")
+    open_buckets = placed.where("node <> pivot").join(mixed.select("key"), "key")
+    open_buckets = open_buckets.join(classes.select("node", "planes"), "node").join(sets.select("node", "parity"), "node")
+    about = ["node", "component", "size", "planes", "parity"]
+    open_buckets = written(open_buckets.select("key", *about), f"{work_dir}/open")
+    other = open_buckets.select("key", *[F.col(name).alias(f"other_{name}") for name in about])
+    # Of n and m shingles, linked documents differ in (100 - percent) / (100 + percent) * (n + m) at most.
+    most = (F.col("size") + F.col("other_size")) * (100 - percent)
+    alike = (
+        (F.col("component") < F.col("other_component"))
+        & (_agreeing("planes", "other_planes") >= fewest_agreeing(percent / 100))
+        & (_differing("parity", "other_parity") * (100 + percent) <= most)
     )
-    alike = (F.col("component") < F.col("other")) & (_agreeing("planes", "other_planes") >= fewest_agreeing(percent / 100))
-    rest = open_buckets.join(other, "key").where(alike).select(F.col("node").alias("a"), "b").distinct()
+    rest = open_buckets.join(other, "key").where(alike).select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
     more = written(_verified(rest, sets, percent), f"{work_dir}/links-across")
     joined = components(links.union(more), work_dir)
 

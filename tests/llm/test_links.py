@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from fieldlens.llm import line_dedup, text_links, vector_links
 from fieldlens.llm.components import components
+from fieldlens.llm.shingles import parity_bits
 
 
 def _smallest_reachable(nodes, links):
@@ -108,6 +109,41 @@ def test_text_links_match_all_pairs(spark, scratch_dir, size, percent):
     assert len(found) == len(texts) and all(row.kept == (row.doc_id == row.component_id) for row in found)
 
 
+def test_large_group_of_copies_around_the_threshold(spark, scratch_dir):
+    rng = random.Random(3)
+    base = [f"w{number}" for number in range(120)]
+    texts = []
+    for number in range(300):
+        copy = list(base)
+        for place in rng.sample(range(120), rng.choice((2, 3, 4, 5))):
+            copy[place] = f"own{number}-{place}"
+        texts.append(" ".join(copy))
+    sets = [_shingles(text, 3) for text in texts]
+    near = [
+        (a, b)
+        for a in range(len(sets))
+        for b in range(a)
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+    ]
+    expected = _smallest_reachable(range(len(texts)), near)
+    assert 20 < len(set(expected.values())) < 280
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = text_links.near_duplicates(table, scratch_dir, 3, 85).collect()
+    assert {row.doc_id: row.component_id for row in found} == expected
+
+
+def test_parity_bits_never_exceed_the_difference():
+    rng = np.random.default_rng(4)
+    pool = rng.integers(1 << 62, size=3000).astype(np.uint64)
+    sets = [np.unique(rng.choice(pool, size)) for size in (0, 1, 5, 200, 200, 900, 2500)]
+    parity = parity_bits(sets)
+    for a, left in enumerate(sets):
+        for b, right in enumerate(sets):
+            bits = sum(int(value).bit_count() for value in (parity[a] ^ parity[b]).view(np.uint64))
+            differ = len(np.setxor1d(left, right))
+            assert bits <= differ and (bits - differ) % 2 == 0
+
+
 def test_line_dedup_removes_exactly_the_later_matches(spark, scratch_dir):
     lines = _documents(240)
     texts = ["\n".join(line or "" for line in lines[start : start + 5]) for start in range(0, 240, 5)]
