@@ -8,8 +8,8 @@ many words differ. What passes is verified on all words.
 
 Lines with equal words are one class from the start and all but the first are removed. Then a
 few words picked by least hash lead each line to the earliest line with the same pick, which
-settles large groups of alike lines; only lines without a match then meet all earlier lines. "Earlier" is by doc_id, then place in the
-text. Lines without words always stay. Null texts stay null, and a text may end up empty.
+settles large groups of alike lines; only lines without a match then meet all earlier lines.
+"Earlier" is by doc_id, then place in the text. Lines without words always stay. Null texts stay null, and a text may end up empty.
 
 Word frequencies are counted over the whole corpus in a fixed number of hashed counters. They
 only decide the order of words, so words sharing a counter cost time and never a match.
@@ -132,25 +132,31 @@ def _lines(documents: DataFrame, percent: int) -> DataFrame:
     return documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(split, schema)
 
 
-def _others(lines: DataFrame, key: str) -> DataFrame:
-    return lines.select(key, *[F.col(name).alias(f"other_{name}") for name in lines.columns if name != key])
+def _candidates(lines: DataFrame, others: DataFrame, key: str, percent: int) -> DataFrame:
+    """Pairs (later, earlier) that share a key and pass the length, positional and bitmap filters.
 
+    ``left``, if there, is the number of a line's words from the shared one on, negative for
+    lines that are wanted as earlier ones only.
+    """
 
-def _candidates(lines: DataFrame, others: DataFrame, key: str, percent: int) -> DataFrame:
-    """Pairs (later, earlier) that share a key and pass the length and bitmap filters."""
-    joint = F.col("size") + F.col("other_size")
-    similar = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
-    differ = sum(F.bit_count(F.col(half).bitwiseXOR(F.col(f"other_{half}"))) for half in ("low", "high"))
+    def later(name: str) -> Column:
+        return F.col(f"later.{name}")
+
+    def earlier(name: str) -> Column:
+        return F.col(f"earlier.{name}")
+
+    joint = later("size") + earlier("size")
+    similar = F.least(later("size"), earlier("size")) * 100 >= F.greatest(later("size"), earlier("size")) * percent
+    differ = sum(F.bit_count(later(half).bitwiseXOR(earlier(half))) for half in ("low", "high"))
     few_differ = differ * (100 + percent) <= joint * (100 - percent)
-    is_later = (F.col("other_doc_id") < F.col("doc_id")) | (
-        (F.col("other_doc_id") == F.col("doc_id")) & (F.col("other_line") < F.col("line"))
+    is_later = (earlier("doc_id") < later("doc_id")) | (
+        (earlier("doc_id") == later("doc_id")) & (earlier("line") < later("line"))
     )
     passed = similar & few_differ & is_later
-    if "place" in lines.columns:
-        left = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
-        passed = passed & (left * (100 + percent) >= joint * percent)
-    later, earlier = F.struct("doc_id", "line"), F.struct(F.col("other_doc_id").alias("doc_id"), F.col("other_line").alias("line"))
-    return lines.join(others, key).where(passed).select(later.alias("later"), earlier.alias("earlier")).distinct()
+    if "left" in lines.columns:
+        passed = passed & (F.least(later("left"), F.abs(earlier("left"))) * (100 + percent) >= joint * percent)
+    pairs = lines.alias("later").join(others.alias("earlier"), later(key) == earlier(key)).where(passed)
+    return pairs.select(*[F.struct(line("doc_id"), line("line")).alias(line.__name__) for line in (later, earlier)]).distinct()
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
@@ -178,16 +184,19 @@ def remove_repeated_lines(documents: DataFrame, work_dir: str, percent: int = PE
     picked = classes.select(F.explode("picks").alias("pick"), *known)
     heads = picked.groupBy("pick").agg(F.min(F.struct(*known)).alias("head"), F.count("*").alias("lines"))
     heads = heads.where("lines > 1").select("pick", "head.*")
-    pairs = written(_candidates(picked, _others(heads, "pick"), "pick", percent), f"{work_dir}/pairs-head")
+    pairs = written(_candidates(picked, heads, "pick", percent), f"{work_dir}/pairs-head")
     matched = written(_verified(pairs, lines, percent).select("later.*"), f"{work_dir}/matched-head")
 
-    unmatched = classes.join(matched, ["doc_id", "line"], "left_anti")
+    sign = F.when(F.col("settled"), -1).otherwise(1).alias("sign")
+    settled = matched.distinct().withColumn("settled", F.lit(True))
+    prefixes = classes.join(settled, ["doc_id", "line"], "left").select(*known, "prefix", sign)
+    prefixes = written(prefixes, f"{work_dir}/prefixes")
     for part in range(PARTS):
-        later, entries = (
-            some.select(F.posexplode("prefix").alias("place", "word"), *known).where(F.pmod("word", F.lit(PARTS)) == part)
-            for some in (unmatched, classes)
-        )
-        written(_candidates(later, _others(entries, "word"), "word", percent), f"{work_dir}/pairs/part={part}")
+        # Both sides of the join are the same rows, so that Spark shuffles them once.
+        entries = prefixes.select(F.posexplode("prefix").alias("place", "word"), "sign", *known)
+        entries = entries.where(F.pmod("word", F.lit(PARTS)) == part)
+        entries = entries.select("word", ((F.col("size") - F.col("place")) * F.col("sign")).alias("left"), *known)
+        written(_candidates(entries, entries, "word", percent), f"{work_dir}/pairs/part={part}")
     pairs = documents.sparkSession.read.parquet(f"{work_dir}/pairs").select("later", "earlier").distinct()
     matched = written(matched.union(_verified(pairs, lines, percent).select("later.*")), f"{work_dir}/matched")
 
