@@ -161,13 +161,17 @@ def _candidates(lines: DataFrame, others: DataFrame, key: str, percent: int) ->
 
 def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """The later lines of ``pairs`` (later, earlier) that match on all words."""
-    used = pairs.select(F.explode(F.array("later", "earlier")).alias("at")).distinct().select("at.*")
-    words = lines.join(used, ["doc_id", "line"]).select(F.struct("doc_id", "line").alias("at"), "words")
-    left = words.select(F.col("at").alias("later"), F.col("words").alias("left"))
-    right = words.select(F.col("at").alias("earlier"), F.col("words").alias("right"))
-    common = F.size(F.array_intersect("left", "right"))
-    joint = F.size("left") + F.size("right") - common
-    return pairs.join(left, "later").join(right, "earlier").where(common * 100 >= joint * percent).select("later").distinct()
+    words = lines.select("doc_id", "line", "words")
+
+    def at(name: str) -> Column:
+        return (F.col(f"{name}.doc_id") == F.col(f"{name}_words.doc_id")) & (F.col(f"{name}.line") == F.col(f"{name}_words.line"))
+
+    # Both joins read the same rows by the same key, so that Spark shuffles the words once.
+    found = pairs.join(words.alias("later_words"), at("later")).join(words.alias("earlier_words"), at("earlier"))
+    left, right = F.col("later_words.words"), F.col("earlier_words.words")
+    common = F.size(F.array_intersect(left, right))
+    joint = F.size(left) + F.size(right) - common
+    return found.where(common * 100 >= joint * percent).select("later").distinct()
 
 
 def remove_repeated_lines(documents: DataFrame, work_dir: str, percent: int = PERCENT) -> DataFrame:
