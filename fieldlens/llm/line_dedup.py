@@ -4,7 +4,8 @@ An exact set-similarity join over the lines' distinct words. Each line orders it
 rare to common. Two lines can only be as similar as asked if they share a word among the first
 few of each (prefix filter), have similar lengths (length filter), and have enough words left
 behind their first shared word (positional filter). Bitmaps of both lines' words then bound how
-many words differ. What passes is verified on all words.
+many words differ. What passes is verified on all words, each as a 32-bit hash: two different words
+of a pair of lines count as the same in one of about four billion cases.
 
 Lines with equal words are one class from the start and all but the first are removed. Then a
 few words picked by least hash lead each line to the earliest line with the same pick, which
@@ -65,7 +66,7 @@ def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.r_[starts, len(values)].astype(np.int32)), pa.array(values))
 
 
-def _described(lines: list[str], doc: np.ndarray, place: np.ndarray, ranks: np.ndarray, percent: int) -> pa.RecordBatch:
+def _described(lines: list[str], doc: np.ndarray, place: np.ndarray, ranks: np.ndarray) -> pa.RecordBatch:
     """One row per line, each of which has words; see :func:`_lines`."""
     found = hash_words(lines)
     # Line, rank of the word's counter and part of its hash in one number to sort by.
@@ -75,41 +76,17 @@ def _described(lines: list[str], doc: np.ndarray, place: np.ndarray, ranks: np.n
     key = key[np.r_[True, key[1:] != key[:-1]]]
     line = (key >> np.uint64(44)).astype(np.int64)
     first = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
-    size = np.diff(np.r_[first, len(key)])
-    word = key.astype(np.uint32).view(np.int32)
-    mixed = mix(key << np.uint64(20))
-
-    slot = np.uint64(1) << (mixed & np.uint64(63))
-    is_high = (mixed & np.uint64(64)).astype(bool)
-    low = np.bitwise_xor.reduceat(np.where(is_high, np.uint64(0), slot), first)
-    high = np.bitwise_xor.reduceat(np.where(is_high, slot, np.uint64(0)), first)
-    picks = np.stack([np.minimum.reduceat(mix(mixed + np.uint64(pick)), first) for pick in range(PICKS)], axis=1)
-
-    # Lines that share fewer than percent of the larger one's words can't match.
-    prefix = size - -(-size * percent // 100) + 1
-    starts = np.cumsum(prefix) - prefix
-    in_prefix = np.repeat(first - starts, prefix) + np.arange(prefix.sum())
     columns = {
         "doc_id": pa.array(doc[line[first]].astype(np.int64)),
         "line": pa.array(place[line[first]].astype(np.int32)),
-        "size": pa.array(size.astype(np.int32)),
-        "digest": pa.array(mix(np.add.reduceat(mixed, first)).view(np.int64)),
-        "low": pa.array(low.view(np.int64)),
-        "high": pa.array(high.view(np.int64)),
-        "picks": _lists(picks.view(np.int64).reshape(-1), np.arange(len(first)) * PICKS),
-        "prefix": _lists(word[in_prefix], starts),
-        "words": _lists(word, first),
+        "digest": pa.array(mix(np.add.reduceat(mix(key << np.uint64(20)), first)).view(np.int64)),
+        "words": _lists(key.astype(np.uint32).view(np.int32), first),
     }
     return pa.RecordBatch.from_pydict(columns)
 
 
-def _lines(documents: DataFrame, percent: int) -> DataFrame:
-    """Every line with words: its distinct words as 32-bit hashes, from rare to common.
-
-    ``prefix`` holds the first of them, ``picks`` those with the least hashes. ``low`` and
-    ``high`` are 128 bits that tell for each hashed slot whether an odd number of the line's
-    words fall there: two lines differ in at least as many words as bits.
-    """
+def _lines(documents: DataFrame) -> DataFrame:
+    """Every line with words: its distinct words as 32-bit hashes, from rare to common."""
     ranks = np.argsort(np.argsort(_word_counts(documents), kind="stable"), kind="stable").astype(np.uint64)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,13 +100,53 @@ def _lines(documents: DataFrame, percent: int) -> DataFrame:
                 worded = np.array([bool(line.strip(SPACES)) for line in lines])
                 lines, doc, place = [line for line, has_words in zip(lines, worded) if has_words], doc[worded], place[worded]
                 for start, end in batches_of(lines, BATCH_CHARS):
-                    yield _described(lines[start:end], doc[start:end], place[start:end], ranks, percent)
+                    yield _described(lines[start:end], doc[start:end], place[start:end], ranks)
+
+    schema = "doc_id long, line int, digest long, words array<int>"
+    return documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(split, schema)
+
 
+def _classes(lines: DataFrame, percent: int) -> DataFrame:
+    """The first of all lines with equal words, with what the filters need to know of it.
+
+    ``prefix`` holds the first of its ``size`` words, ``picks`` the least hashes. ``low`` and
+    ``high`` are 128 bits that tell for each hashed slot whether an odd number of the line's
+    words fall there: two lines differ in at least as many words as bits.
+    """
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            lists = batch.column("words")
+            word, size = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+            first = np.cumsum(size) - size
+            mixed = mix(word.view(np.uint32).astype(np.uint64) + np.uint64(1))
+            slot = np.uint64(1) << (mixed & np.uint64(63))
+            is_high = (mixed & np.uint64(64)).astype(bool)
+            low = np.bitwise_xor.reduceat(np.where(is_high, np.uint64(0), slot), first)
+            high = np.bitwise_xor.reduceat(np.where(is_high, slot, np.uint64(0)), first)
+            picks = np.stack([np.minimum.reduceat(mix(mixed + np.uint64(pick)), first) for pick in range(PICKS)], axis=1)
+            # Lines that share fewer than percent of the larger one's words can't match.
+            prefix = size - -(-size * percent // 100) + 1
+            starts = np.cumsum(prefix) - prefix
+            in_prefix = np.repeat(first - starts, prefix) + np.arange(prefix.sum())
+            columns = {name: batch.column(name) for name in ("digest", "copies", "doc_id", "line")} | {
+                "size": pa.array(size.astype(np.int32)),
+                "low": pa.array(low.view(np.int64)),
+                "high": pa.array(high.view(np.int64)),
+                "picks": _lists(picks.view(np.int64).reshape(-1), np.arange(len(first)) * PICKS),
+                "prefix": _lists(word[in_prefix], starts),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+    earliest = F.min(F.struct("doc_id", "line", "words")).alias("first")
+    firsts = lines.groupBy("digest").agg(earliest, F.count("*").alias("copies")).select("digest", "copies", "first.*")
     schema = (
-        "doc_id long, line int, size int, digest long, low long, high long, "
-        "picks array<long>, prefix array<int>, words array<int>"
+        "digest long, copies long, doc_id long, line int, size int, low long, high long, "
+        "picks array<long>, prefix array<int>"
     )
-    return documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(split, schema)
+    return firsts.mapInArrow(described, schema)
 
 
 def _candidates(lines: DataFrame, others: DataFrame, key: str, percent: int) -> DataFrame:
@@ -179,10 +196,8 @@ def remove_repeated_lines(documents: DataFrame, work_dir: str, percent: int = PE
 
     ``work_dir`` is a new folder for intermediate tables.
     """
-    lines = written(_lines(documents, percent), f"{work_dir}/lines")
-    earliest = F.min(F.struct("doc_id", "line", "size", "low", "high", "picks", "prefix")).alias("first")
-    classes = lines.groupBy("digest").agg(earliest, F.count("*").alias("copies")).select("digest", "copies", "first.*")
-    classes = written(classes, f"{work_dir}/classes")
+    lines = written(_lines(documents), f"{work_dir}/lines")
+    classes = written(_classes(lines, percent), f"{work_dir}/classes")
 
     known = ("doc_id", "line", "size", "low", "high")
     picked = classes.select(F.explode("picks").alias("pick"), *known)
