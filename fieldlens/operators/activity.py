@@ -69,11 +69,7 @@ def monthly_calls_by_type(calls: DataFrame) -> DataFrame:
     The month axis holds months of dated calls; the type axis every non-null
     type, dated or not, so a type seen only on undated calls gets zeros.
     """
-    everything = calls.groupBy("month_start", "call_type").agg(F.count(F.lit(1)).alias("calls"))
-    months = everything.where(F.col("month_start").isNotNull()).select("month_start").distinct()
-    types = everything.where(F.col("call_type").isNotNull()).select("call_type").distinct()
-    cells = everything.where(F.col("month_start").isNotNull() & F.col("call_type").isNotNull())
-    return dense_month_grid(cells, months, types, "call_type", "calls", F.lit(0).cast("long"))
+    return dense_month_grid(calls, "call_type", "calls", F.count(F.lit(1)), F.lit(0).cast("long"))
 
 
 def call_type_mix(calls: DataFrame) -> DataFrame:

@@ -68,31 +68,35 @@ def top_cities_by_sales(sales: DataFrame, n: int = 20) -> DataFrame:
     return top_n(_sales_by(sales, "city"), "net_sales", "city", n)
 
 
-def dense_month_grid(
-    cells: DataFrame, months: DataFrame, keys: DataFrame, key: str, value: str, zero: Column
-) -> DataFrame:
-    """Every (observed month, key) pair, with the cell value or ``zero``.
-
-    The month axis holds distinct ``Mon-yyyy`` months, at most 12 per calendar
-    year, so it is broadcast; the key axis is streamed. The grid is as large as
-    the output itself.
+def _cells_by_key(table: DataFrame, key: str, measure: Column) -> DataFrame:
+    """One row per ``key``, the null key included: ``cells`` maps its months to their measure, and
+    ``months`` holds every observed month of the table, oldest first.
+
+    Everything comes from one aggregate, so the table is scanned once. The unpartitioned window runs
+    over one row per key, and a key has at most 12 months per calendar year.
+    """
+    totals = table.groupBy("month_start", key).agg(measure.alias("value"))
+    cell = F.when(F.col("month_start").isNotNull(), F.struct("month_start", "value"))
+    per_key = totals.groupBy(key).agg(F.collect_list(cell).alias("cells"))
+    own_months = F.sort_array(F.transform("cells", lambda cell: cell["month_start"]))
+    observed = F.array_distinct(F.flatten(F.collect_set(own_months).over(Window.partitionBy())))
+    return per_key.select(key, F.map_from_entries("cells").alias("cells"), F.sort_array(observed).alias("months"))
+
+
+def dense_month_grid(table: DataFrame, key: str, value: str, measure: Column, zero: Column) -> DataFrame:
+    """The measure of every (observed month, non-null key) pair, or ``zero`` where no line falls.
+
+    Months count as observed, and keys too, if any line of ``table`` names them.
     """
-    grid = keys.crossJoin(F.broadcast(months))
-    return grid.join(cells, ["month_start", key], "left").select(
-        "month_start", key, F.coalesce(F.col(value), zero).alias(value)
+    cell = lambda month: F.struct(
+        month.alias("month_start"), F.coalesce(F.try_element_at("cells", month), zero).alias(value)
     )
+    per_key = _cells_by_key(table, key, measure).where(F.col(key).isNotNull())
+    return per_key.select(key, F.inline(F.transform("months", cell))).select("month_start", key, value)
 
 
 def _monthly_by_product(sales: DataFrame, measure: str) -> DataFrame:
-    # One aggregate over every line, nulls included, feeds both axes and the
-    # cells; Spark computes its shuffle once and reuses it for all three.
-    everything = sales.groupBy("month_start", "product_group").agg(exact_sum(measure).alias(measure))
-    months = everything.where(F.col("month_start").isNotNull()).select("month_start").distinct()
-    products = everything.where(F.col("product_group").isNotNull()).select("product_group").distinct()
-    cells = everything.where(F.col("month_start").isNotNull() & F.col("product_group").isNotNull()).select(
-        "month_start", "product_group", as_double(measure).alias(measure)
-    )
-    return dense_month_grid(cells, months, products, "product_group", measure, F.lit(0.0))
+    return dense_month_grid(sales, "product_group", measure, as_double(exact_sum(measure)), F.lit(0.0))
 
 
 def monthly_sales_by_product(sales: DataFrame) -> DataFrame:
@@ -115,19 +119,6 @@ def _newest_months(months: DataFrame) -> DataFrame:
     return months.select("month_start", newest_first.alias("k"))
 
 
-def last_two_months(sales: DataFrame) -> DataFrame:
-    """One row: ``last_month`` and ``prev_month``, the two latest observed months.
-
-    ``prev_month`` is null with fewer than two months; both are null without
-    any month. Only distinct months meet in the final aggregate.
-    """
-    months = sales.where(F.col("month_start").isNotNull()).select("month_start").distinct()
-    return _newest_months(months).agg(
-        F.max(F.when(F.col("k") == 1, F.col("month_start"))).alias("last_month"),
-        F.max(F.when(F.col("k") == 2, F.col("month_start"))).alias("prev_month"),
-    )
-
-
 def last_two_month_rows(months: DataFrame) -> DataFrame:
     """``(month_start, is_last)`` for the latest and previous observed month of the distinct
     ``months``; no row with fewer than two months. At most two rows, so joins broadcast it."""
@@ -185,20 +176,16 @@ def product_momentum(sales_all: DataFrame) -> DataFrame:
     Products sold only in the previous month are absent; empty with fewer than
     two months.
     """
-    # Per (month, product) totals over every line; the month axis comes from the
-    # same aggregate, so the table is scanned and shuffled once.
-    everything = sales_all.groupBy("month_start", "product_group").agg(exact_sum("net_sales").alias("total"))
-    months = everything.where(F.col("month_start").isNotNull()).select("month_start").distinct()
-    pair = last_two_month_rows(months)
-    in_pair = everything.where(F.col("product_group").isNotNull()).join(F.broadcast(pair), "month_start")
+    total_of = lambda place: F.try_element_at("cells", F.try_element_at("months", F.lit(place)))
     per_product = (
-        in_pair.groupBy("product_group")
-        .agg(
-            exact_sum(F.when(F.col("is_last"), F.col("total"))).alias("last_total"),
-            exact_sum(F.when(~F.col("is_last"), F.col("total"))).alias("prev_total"),
-            F.max(F.col("is_last").cast("int")).alias("sold_last"),
+        _cells_by_key(sales_all, "product_group", exact_sum("net_sales"))
+        .where(F.col("product_group").isNotNull() & (F.size("months") >= 2))
+        .select(
+            "product_group",
+            total_of(-1).alias("last_total"),
+            F.coalesce(total_of(-2), F.lit(0).cast("decimal(38,4)")).alias("prev_total"),
         )
-        .where(F.col("sold_last") == 1)
+        .where(F.col("last_total").isNotNull())
     )
     growth = F.when(
         F.col("prev_total") > 0,

@@ -11,6 +11,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from fieldlens import jobs
 from fieldlens.operators import activity, effectiveness, filters, quantiles, sales
 from fieldlens.plans import reports
 
@@ -89,3 +90,17 @@ def test_sales_per_call_plans_join_aggregates_not_rows(spark):
         plan = _plan(op(s, c))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert plan.count("HashAggregate") >= 4
+
+
+def test_month_grids_and_momentum_scan_their_table_once(spark, sf_small):
+    for job in (
+        jobs.monthly_sales_by_product,
+        jobs.monthly_quantity_by_product,
+        jobs.monthly_calls_by_type,
+        jobs.product_momentum,
+        jobs.product_quadrants,
+    ):
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            job(spark, sf_small).explain()
+        assert plan.getvalue().count("FileScan parquet") == 1, job.__name__
