@@ -10,13 +10,11 @@ Instead the tables are first aggregated into cells keyed by the filter
 dimensions (plus the customer where a figure needs it), so each preset is
 matched against cells rather than raw lines, and all presets run in one job.
 
-Matching uses one of two plans:
-
-* the preset table is small (checked by counting it): it is broadcast and each
-  cell is tested against every preset, emitting only the matches;
-* otherwise every cell is tagged with each distinct pattern of set filters (at
-  most 2^k patterns for k filters) and joined to the presets on the pattern and
-  the set values, a plain shuffle equi-join with no broadcast.
+Before that, filter values that no preset names are set to null: they match no
+set filter, as null data does, and the cells become few. Each cell is then tagged
+with the patterns of set filters (at most 2^k for k filters) whose columns it has
+values for, and joined to the presets on the pattern and the set values. That is
+an equi-join for preset tables of any size; Spark broadcasts small ones itself.
 """
 
 from __future__ import annotations
@@ -45,78 +43,63 @@ SALES_FILTERS = (
 # Preset column -> column of the normalized calls table it filters.
 CALLS_FILTERS = (("call_month", "month_label"), ("call_status", "status"))
 
-# Largest preset table that is broadcast to every task for matching.
-PRESET_BROADCAST_LIMIT = 10_000
+# Filter values are known by one of so many hashed numbers, which bounds what a plan carries.
+VALUE_NUMBERS = 4096
+
 
+def _value_number(value: Column) -> Column:
+    return F.pmod(F.hash(value), F.lit(VALUE_NUMBERS))
 
-def _preset_side(presets: DataFrame, filters: tuple[tuple[str, str], ...]) -> DataFrame:
-    return presets.select("preset_id", *[F.col(p).alias(f"_p_{p}") for p, _ in filters])
 
+def with_filter_values(table: DataFrame, presets: DataFrame, filters: tuple[tuple[str, str], ...]) -> DataFrame:
+    """``table`` with a column ``_f_<filter>`` per filter: its value where a preset may name it, else null.
 
-def _matches(filters: tuple[tuple[str, str], ...]) -> Column:
-    return reduce(
-        lambda acc, c: acc & c,
-        [F.col(f"_p_{p}").isNull() | (F.col(f"_p_{p}") == F.col(d)) for p, d in filters],
+    A value that shares its hashed number with a named one stays too, which costs a cell and no match.
+    """
+    numbers = [
+        F.when(F.col(p).isNotNull(), _value_number(F.col(p).cast(table.schema[d].dataType))).alias(p) for p, d in filters
+    ]
+    named = presets.select(*numbers).agg(*[F.collect_set(p).alias(p) for p, _ in filters]).first()
+    return table.select(
+        "*", *[F.when(_value_number(F.col(d)).isin(named[p]), F.col(d)).alias(f"_f_{p}") for p, d in filters]
     )
 
 
-def presets_fit_broadcast(presets: DataFrame) -> bool:
-    """Whether the preset table is small enough to broadcast (counts its rows once)."""
-    return presets.count() <= PRESET_BROADCAST_LIMIT
+def _filter_columns(filters: tuple[tuple[str, str], ...]) -> list[str]:
+    return [f"_f_{p}" for p, _ in filters]
 
 
-def match_presets(
-    cells: DataFrame,
-    presets: DataFrame,
-    filters: tuple[tuple[str, str], ...],
-    broadcast: bool | None = None,
-) -> DataFrame:
+def match_presets(cells: DataFrame, presets: DataFrame, filters: tuple[tuple[str, str], ...]) -> DataFrame:
     """Pair each cell with every preset whose set filters it satisfies.
 
-    Returns the cell columns plus ``preset_id``. ``broadcast`` chooses the plan;
-    when it is not given, the preset table is counted to decide.
+    ``cells`` carry the columns of ``with_filter_values``; the result has ``preset_id`` in their place.
     """
-    side = _preset_side(presets, filters)
-    if broadcast is None:
-        broadcast = presets_fit_broadcast(presets)
-    if broadcast:
-        matched = cells.join(F.broadcast(side), _matches(filters))
-    else:
-        matched = _match_by_pattern(cells, side, filters)
-    return matched.drop(*[f"_p_{p}" for p, _ in filters])
-
-
-def _match_by_pattern(cells: DataFrame, side: DataFrame, filters: tuple[tuple[str, str], ...]) -> DataFrame:
-    """Equi-join on (pattern of set filters, set values) for preset tables too large to broadcast."""
-    pattern = sum(
-        (F.when(F.col(f"_p_{p}").isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, (p, _) in enumerate(filters)),
-        F.lit(0),
-    )
-    side = side.withColumn("_pattern", pattern)
+    is_set = [F.col(p).isNotNull() for p, _ in filters]
+    pattern = sum((F.when(one, F.lit(1 << i)).otherwise(F.lit(0)) for i, one in enumerate(is_set)), F.lit(0))
+    side = presets.select("preset_id", pattern.alias("_pattern"), *[F.col(p).alias(f"_p_{p}") for p, _ in filters])
     # At most 2^k distinct patterns, so this list is bounded by the number of filters.
     patterns = [row[0] for row in side.select("_pattern").distinct().collect()]
-    tagged = cells.withColumn("_pattern", F.explode(F.array(*[F.lit(v) for v in patterns])))
-    keyed = tagged.select(
-        "*",
-        *[
-            F.when((F.col("_pattern").bitwiseAND(F.lit(1 << i))) != 0, F.col(d)).alias(f"_k_{i}")
-            for i, (_, d) in enumerate(filters)
-        ],
+    has_value = sum(
+        (F.when(F.col(f"_f_{p}").isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, (p, _) in enumerate(filters)),
+        F.lit(0),
     )
-    cond = [keyed["_pattern"] == side["_pattern"]] + [
-        keyed[f"_k_{i}"].eqNullSafe(side[f"_p_{p}"]) for i, (p, _) in enumerate(filters)
-    ]
-    joined = keyed.join(side, reduce(lambda a, b: a & b, cond))
-    return joined.drop(keyed["_pattern"]).drop(side["_pattern"]).drop(*[f"_k_{i}" for i in range(len(filters))])
-
-
-def _sales_dims() -> list[str]:
-    return [d for _, d in SALES_FILTERS]
+    fitting = F.filter(
+        F.array(*map(F.lit, patterns)).cast("array<int>"), lambda one: one.bitwiseAND(F.col("_has_value")) == one
+    )
+    tagged = cells.withColumn("_has_value", has_value).withColumn("_cell_pattern", F.explode(fitting))
+    conditions = [F.col("_cell_pattern") == F.col("_pattern")]
+    for i, (p, _) in enumerate(filters):
+        is_used = F.col("_cell_pattern").bitwiseAND(F.lit(1 << i)) != 0
+        tagged = tagged.withColumn(f"_f_{p}", F.when(is_used, F.col(f"_f_{p}")))
+        conditions.append(F.col(f"_f_{p}").eqNullSafe(F.col(f"_p_{p}")))
+    joined = tagged.join(side, reduce(lambda a, b: a & b, conditions))
+    return joined.select("preset_id", *[c for c in cells.columns if c not in _filter_columns(filters)])
 
 
 def preset_sales_kpis(presets: DataFrame, sales: DataFrame) -> DataFrame:
     """Per preset over its filtered sales: net sales, units (truncated), lines and top product."""
-    cells = sales.groupBy(*_sales_dims()).agg(
+    named = with_filter_values(sales, presets, SALES_FILTERS)
+    cells = named.groupBy(*_filter_columns(SALES_FILTERS), "product_group").agg(
         exact_sum("net_sales").alias("s"), exact_sum("quantity").alias("q"), F.count(F.lit(1)).alias("n")
     )
     matched = match_presets(cells, presets, SALES_FILTERS)
@@ -143,8 +126,9 @@ def preset_sales_kpis(presets: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def _call_cells(calls: DataFrame) -> DataFrame:
-    return calls.groupBy("month_label", "status", "customer").agg(
+def _call_cells(presets: DataFrame, calls: DataFrame) -> DataFrame:
+    named = with_filter_values(calls, presets, CALLS_FILTERS)
+    return named.groupBy(*_filter_columns(CALLS_FILTERS), "customer").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("duration").alias("dsum"),
         F.count("duration").alias("dcnt"),
@@ -154,7 +138,7 @@ def _call_cells(calls: DataFrame) -> DataFrame:
 def preset_activity_kpis(presets: DataFrame, calls: DataFrame, sales_all: DataFrame) -> DataFrame:
     """Per preset over its filtered calls: calls, called customers, coverage of all sales
     customers (sales filters do not apply) and call durations."""
-    matched = match_presets(_call_cells(calls), presets, CALLS_FILTERS)
+    matched = match_presets(_call_cells(presets, calls), presets, CALLS_FILTERS)
     per_preset = matched.groupBy("preset_id").agg(
         F.sum("n").alias("calls"),
         F.count_distinct("customer").alias("called_customers"),
@@ -186,15 +170,15 @@ def preset_activity_kpis(presets: DataFrame, calls: DataFrame, sales_all: DataFr
     )
 
 
-def _sales_by_preset_customer(presets: DataFrame, sales: DataFrame, broadcast: bool) -> DataFrame:
-    cells = sales.groupBy(*_sales_dims(), "customer").agg(exact_sum("net_sales").alias("s"))
-    matched = match_presets(cells, presets, SALES_FILTERS, broadcast)
+def _sales_by_preset_customer(presets: DataFrame, sales: DataFrame) -> DataFrame:
+    named = with_filter_values(sales, presets, SALES_FILTERS)
+    cells = named.groupBy(*_filter_columns(SALES_FILTERS), "customer").agg(exact_sum("net_sales").alias("s"))
+    matched = match_presets(cells, presets, SALES_FILTERS)
     return matched.groupBy("preset_id", "customer").agg(exact_sum("s").alias("sales_total"))
 
 
-def _calls_by_preset_customer(presets: DataFrame, calls: DataFrame, broadcast: bool) -> DataFrame:
-    cells = calls.groupBy("month_label", "status", "customer").agg(F.count(F.lit(1)).alias("n"))
-    matched = match_presets(cells, presets, CALLS_FILTERS, broadcast)
+def _calls_by_preset_customer(presets: DataFrame, calls: DataFrame) -> DataFrame:
+    matched = match_presets(_call_cells(presets, calls), presets, CALLS_FILTERS)
     return matched.groupBy("preset_id", "customer").agg(F.sum("n").alias("calls"))
 
 
@@ -207,9 +191,8 @@ def preset_correlation_kpis(presets: DataFrame, sales: DataFrame, calls: DataFra
     per-customer figures are read from that join with conditional aggregates,
     so its inputs are computed once and reused.
     """
-    small = presets_fit_broadcast(presets)
-    s = _sales_by_preset_customer(presets, sales, small).withColumnRenamed("customer", "s_customer")
-    c = _calls_by_preset_customer(presets, calls, small).withColumnRenamed("customer", "c_customer")
+    s = _sales_by_preset_customer(presets, sales).withColumnRenamed("customer", "s_customer")
+    c = _calls_by_preset_customer(presets, calls).withColumnRenamed("customer", "c_customer")
     both = s.join(
         c.withColumnRenamed("preset_id", "c_preset"),
         (F.col("preset_id") == F.col("c_preset")) & F.col("s_customer").eqNullSafe(F.col("c_customer")),
@@ -232,7 +215,7 @@ def preset_correlation_kpis(presets: DataFrame, sales: DataFrame, calls: DataFra
     roi = round0(ratio(F.col("sales_total"), F.col("calls")))
     pair_calls = F.when(is_pair, F.col("calls").cast("double"))
     pair_sales = F.when(is_pair, F.col("sales_total").cast("double"))
-    joined = both.join(F.broadcast(overall) if small else overall, "preset_id")
+    joined = both.join(overall, "preset_id")
     stats = joined.groupBy("preset_id").agg(
         F.count_if(is_pair).alias("customers"),
         F.count_if(is_pair & (roi > F.col("global_roi"))).alias("above"),
@@ -256,11 +239,10 @@ def preset_visit_pressure(presets: DataFrame, sales: DataFrame, calls: DataFrame
     filtered sales. Only lines of some preset's two months are matched again
     with their customers, so the per-customer work covers two months per preset.
     """
-    small = presets_fit_broadcast(presets)
-    dated = sales.where(F.col("month_start").isNotNull())
-    month_cells = dated.groupBy(*_sales_dims(), "month_start").agg(F.count(F.lit(1)).alias("n"))
+    dated = with_filter_values(sales.where(F.col("month_start").isNotNull()), presets, SALES_FILTERS)
+    month_cells = dated.groupBy(*_filter_columns(SALES_FILTERS), "month_start").agg(F.count(F.lit(1)).alias("n"))
     preset_months = (
-        match_presets(month_cells, presets, SALES_FILTERS, small).select("preset_id", "month_start").distinct()
+        match_presets(month_cells, presets, SALES_FILTERS).select("preset_id", "month_start").distinct()
     )
     # Each preset's months are bounded by the calendar, so its window stays small.
     newest = F.row_number().over(Window.partitionBy("preset_id").orderBy(F.col("month_start").desc()))
@@ -276,27 +258,17 @@ def preset_visit_pressure(presets: DataFrame, sales: DataFrame, calls: DataFrame
     cells = (
         dated.where(F.col("segment").isNotNull() & F.col("customer").isNotNull())
         .join(F.broadcast(needed_months), "month_start", "left_semi")
-        .groupBy(*_sales_dims(), "month_start", "customer")
+        .groupBy(*_filter_columns(SALES_FILTERS), "month_start", "segment", "customer")
         .agg(exact_sum("net_sales").alias("s"))
     )
-    if small:
-        # Each cell meets only the presets whose two months include the cell's month:
-        # a hash join on month (at most two rows per preset) with the filters as a residual test.
-        pair_presets = with_pair.withColumnRenamed("month_start", "_pair_month").join(
-            _preset_side(presets, SALES_FILTERS), "preset_id"
-        )
-        matched = cells.join(
-            F.broadcast(pair_presets), (F.col("month_start") == F.col("_pair_month")) & _matches(SALES_FILTERS)
-        ).drop("_pair_month", *[f"_p_{p}" for p, _ in SALES_FILTERS])
-    else:
-        matched = match_presets(cells, presets, SALES_FILTERS, small).join(with_pair, ["preset_id", "month_start"])
+    matched = match_presets(cells, presets, SALES_FILTERS).join(with_pair, ["preset_id", "month_start"])
     focus = presets.select("preset_id", "focus_segment")
-    in_focus = matched.join(F.broadcast(focus) if small else focus, "preset_id").where(
+    in_focus = matched.join(focus, "preset_id").where(
         F.col("focus_segment").isNull() | (F.col("segment") == F.col("focus_segment"))
     )
     sums = in_focus.groupBy("preset_id", "segment", "customer").agg(
         exact_sum(F.when(F.col("is_last"), F.col("s"))).alias("last_total"),
         exact_sum(F.when(~F.col("is_last"), F.col("s"))).alias("prev_total"),
     )
-    call_counts = _calls_by_preset_customer(presets, calls.where(F.col("customer").isNotNull()), small)
+    call_counts = _calls_by_preset_customer(presets, calls.where(F.col("customer").isNotNull()))
     return growth_with_calls(sums, call_counts, "preset_id")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,11 +54,10 @@ def _brute_sales(s, c):
     return out
 
 
-@pytest.fixture(params=["broadcast", "pattern"])
+@pytest.fixture(params=[4096, 1])
 def plan(request, monkeypatch):
-    if request.param == "pattern":
-        monkeypatch.setattr(presets, "PRESET_BROADCAST_LIMIT", 0)
-    return request.param
+    """With a single number for all values, every value counts as named by some preset."""
+    monkeypatch.setattr(presets, "VALUE_NUMBERS", request.param)
 
 
 def test_preset_sales(inputs, plan):
@@ -105,3 +107,16 @@ def test_presets_never_match_null_data(spark):
     s = fx.sales(spark).withColumn("city", F.lit(None).cast("string"))
     p = spark.createDataFrame([(1, "city", None, None, None, None, None, None, "Paris", None, None, None)], PRESET_COLUMNS)
     assert presets.preset_sales_kpis(p, s).first().transactions == 0
+
+
+def test_presets_meet_their_cells_by_equal_keys(inputs):
+    p, s, c = inputs
+    for found in (
+        presets.preset_sales_kpis(p, s),
+        presets.preset_correlation_kpis(p, s, c),
+        presets.preset_visit_pressure(p, s, c),
+    ):
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            found.explain()
+        assert "NestedLoop" not in plan.getvalue() and "Cartesian" not in plan.getvalue()
