@@ -265,7 +265,8 @@ def calls_sales_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customers_above_roi(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers analysed, and those whose rounded ROI is strictly above the unrounded global ROI."""
-    return effectiveness.customers_above_roi(customer_roi(spark, base_dir), global_roi(spark, base_dir))
+    summary = effectiveness.roi_summary(load_sales(spark, base_dir), load_calls(spark, base_dir))
+    return summary.select("customers", "above")
 
 
 def segment_roi(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -172,6 +172,38 @@ def customers_above_roi(roi: DataFrame, overall: DataFrame) -> DataFrame:
     return counts
 
 
+def roi_summary(sales: DataFrame, calls: DataFrame) -> DataFrame:
+    """One row of ``global_roi``, ``customers``, ``above``, ``r`` and ``strength``.
+
+    They equal ``global_roi``, ``customers_above_roi`` and ``calls_sales_correlation``. All come from one
+    aggregate per customer over both tables. It is read twice, by the same columns, so that Spark
+    shuffles it once.
+    """
+    both = sales.select("customer", "net_sales", F.lit(False).alias("is_call")).unionByName(
+        calls.select("customer", F.lit(None).cast("decimal(18,4)").alias("net_sales"), F.lit(True).alias("is_call"))
+    )
+    per_customer = both.groupBy("customer").agg(
+        exact_sum("net_sales").alias("total"),
+        F.count_if(F.col("is_call")).alias("calls"),
+        F.count_if(~F.col("is_call")).alias("lines"),
+    )
+    in_both = F.col("customer").isNotNull() & (F.col("calls") > 0) & (F.col("lines") > 0)
+    overall = per_customer.agg(
+        F.coalesce(ratio(exact_sum("total"), F.sum("calls")), F.lit(0.0)).alias("global_roi"),
+        F.count_if(in_both).alias("customers"),
+        pearson_r(F.when(in_both, F.col("calls").cast("double")), F.when(in_both, as_double("total"))).alias("r_raw"),
+    )
+    is_above = in_both & (round0(ratio(F.col("total"), F.col("calls"))) > F.col("limit"))
+    above = per_customer.crossJoin(F.broadcast(overall.select(F.col("global_roi").alias("limit"), "customers", "r_raw"))).agg(
+        F.coalesce(F.max("limit"), F.lit(0.0)).alias("global_roi"),
+        F.coalesce(F.max("customers"), F.lit(0).cast("long")).alias("customers"),
+        F.count_if(is_above).alias("above"),
+        F.max("r_raw").alias("r_raw"),
+    )
+    r = F.when(F.col("customers") >= 3, round2(F.col("r_raw"))).alias("r")
+    return above.select("global_roi", "customers", "above", r).withColumn("strength", correlation_strength(F.col("r")))
+
+
 def segment_roi(sales: DataFrame, calls: DataFrame) -> DataFrame:
     """Per segment: ``round0(sum(n * f) / sum(n))`` by each customer's first sales line.
 

@@ -61,17 +61,16 @@ def activity_report_kpis(calls: DataFrame, sales_all: DataFrame) -> DataFrame:
 
 def correlation_report_kpis(sales_filtered: DataFrame, calls: DataFrame) -> DataFrame:
     """Global sales per call, best segment and call type, correlation and customers above the global figure."""
-    overall = effectiveness.global_roi(sales_filtered, calls).select(F.col("roi").alias("global_roi"))
+    summary = effectiveness.roi_summary(sales_filtered, calls)
     seg = best_of(effectiveness.segment_roi(sales_filtered, calls), "segment", "roi").select(
         F.col("segment").alias("best_segment"), F.col("roi").alias("best_segment_roi")
     )
     typ = best_of(effectiveness.call_type_roi(sales_filtered, calls), "call_type", "roi").select(
         F.col("call_type").alias("best_call_type"), F.col("roi").alias("best_call_type_roi")
     )
-    roi = effectiveness.customer_roi(sales_filtered, calls)
-    corr = effectiveness.calls_sales_correlation(roi)
-    above = effectiveness.customers_above_roi(roi, effectiveness.global_roi(sales_filtered, calls))
-    return _one_row(overall, seg, typ, corr, above)
+    return _one_row(summary, seg, typ).select(
+        "global_roi", "best_segment", "best_segment_roi", "best_call_type", "best_call_type_roi", "r", "strength", "customers", "above"
+    )
 
 
 @dataclass(frozen=True)

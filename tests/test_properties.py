@@ -92,6 +92,21 @@ def test_sales_per_call_plans_join_aggregates_not_rows(spark):
         assert plan.count("HashAggregate") >= 4
 
 
+def test_roi_summary_equals_its_parts_and_shuffles_once(spark, sf_small):
+    s, c = jobs.load_sales(spark, sf_small), jobs.load_calls(spark, sf_small)
+    for lines, visits in ((s, c), (s.limit(0), c), (s, c.limit(0)), (s.limit(0), c.limit(0))):
+        roi, overall = effectiveness.customer_roi(lines, visits), effectiveness.global_roi(lines, visits)
+        parts = overall.first(), effectiveness.customers_above_roi(roi, overall).first(), effectiveness.calls_sales_correlation(roi).first()
+        assert tuple(effectiveness.roi_summary(lines, visits).first()) == tuple(value for part in parts for value in part)
+    found = effectiveness.roi_summary(s, c)
+    found.collect()
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        found.explain()
+    final = plan.getvalue().partition("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 2 and "ReusedExchange" in final
+
+
 def test_month_grids_and_momentum_scan_their_table_once(spark, sf_small):
     for job in (
         jobs.monthly_sales_by_product,
