@@ -18,10 +18,13 @@ import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fieldlens.sources.schema import AMOUNT, normalize_calls, normalize_sales
 from fieldlens.sources.workbooks import (
@@ -33,15 +36,16 @@ from fieldlens.sources.workbooks import (
     SALES_CELLS,
     MissingColumns,
     decode_workbook,
+    with_constants,
 )
 
 UNREADABLE, MISSING_COLUMN = "unreadable", "missing_column"
 #: Columns that tell when two sales lines are equal; numbers compare by value, null equals null.
 LINE_COLUMNS = tuple(SALES_CELLS)
 
-_DECODED = "upload_id long, kind string, line long, reason string, missing string, " + ", ".join(
-    f"{name} string" for name in CELL_COLUMNS
-)
+_DECODED = StructType().add("upload_id", "long").add("kind", "string").add("line", "long")
+for _name in ("reason", "missing", *CELL_COLUMNS):
+    _DECODED = _DECODED.add(_name, "string")
 
 # The decoder runs in Python workers; ship this module with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -61,33 +65,29 @@ class Decoded(NamedTuple):
     calls: DataFrame
 
 
-def _frame(upload_id: int, kind: str, rows: list[dict]) -> pd.DataFrame:
-    columns = {"upload_id": pd.Series([upload_id] * len(rows), dtype="int64"), "kind": kind}
-    columns["line"] = pd.Series([row.get("line") for row in rows], dtype="Int64")
-    for name in ("reason", "missing", *CELL_COLUMNS):
-        columns[name] = pd.Series([row.get(name) for row in rows], dtype=object)
-    return pd.DataFrame(columns)
-
-
-def _decode_files(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for upload_id, content in zip(frame["upload_id"], frame["content"]):
+def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = to_arrow_schema(_DECODED)
+    one_row = pa.table({"line": pa.nulls(1, pa.int64())})
+    for batch in batches:
+        for upload_id, content in zip(batch["upload_id"].to_pylist(), batch["content"]):
             try:
-                sales, calls = decode_workbook(content, {}, {})
+                sheets = decode_workbook(content.as_py(), {}, {})
             except MissingColumns as error:
-                yield _frame(upload_id, "bad", [{"reason": MISSING_COLUMN, "missing": ",".join(error.columns)}])
+                about = {"reason": MISSING_COLUMN, "missing": ",".join(error.columns)}
+                yield from with_constants(one_row, schema, upload_id=upload_id, kind="bad", **about)
                 continue
             except Exception:  # whatever is wrong with one file, the others still load
-                yield _frame(upload_id, "bad", [{"reason": UNREADABLE}])
+                yield from with_constants(one_row, schema, upload_id=upload_id, kind="bad", reason=UNREADABLE)
                 continue
-            yield _frame(upload_id, "good", [{}])
-            for kind, rows in (("sales", sales), ("calls", calls)):
-                yield _frame(upload_id, kind, [{"line": line, **cells} for line, (_, cells) in enumerate(rows, 1)])
+            yield from with_constants(one_row, schema, upload_id=upload_id, kind="good")
+            for kind, rows in zip(("sales", "calls"), sheets):
+                lines = rows.append_column("line", pa.array(np.arange(1, len(rows) + 1)))
+                yield from with_constants(lines, schema, upload_id=upload_id, kind=kind)
 
 
 def decoded_rows(uploads: DataFrame) -> DataFrame:
     """Every upload decoded: a row ``good`` or ``bad`` per file, and its ``sales`` and ``calls`` rows."""
-    return uploads.select("upload_id", "content").mapInPandas(_decode_files, _DECODED)
+    return uploads.select("upload_id", "content").mapInArrow(_decode_files, _DECODED)
 
 
 def _typed(rows: DataFrame, files: DataFrame, kind: str, cells: list[str], offset: int) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import zipfile
 
+import pytest
+
 from fieldlens.operators import effectiveness
-from fieldlens.sources import workbooks
+from fieldlens.sources import sheet_cells, workbooks
 from tests.xlsx import write_xlsx
 
 
@@ -39,3 +41,30 @@ def test_pivot_accepts_dots_and_back_quotes_in_call_types(spark):
     wide = effectiveness.roi_matrix_pivot(matrix).orderBy("segment")
     assert wide.columns == ["segment", "Phone", "Remote.Detail", "a`b"]
     assert [tuple(row) for row in wide.collect()] == [("S", 0.0, 2.0, 0.0), ("T", 1.0, 0.0, 0.0)]
+
+
+def _decoded(path: str) -> list[list[dict]]:
+    with open(path, "rb") as file:
+        return [rows.to_pylist() for rows in workbooks.decode_workbook(file.read())]
+
+
+def test_sheets_in_the_plain_form_need_no_xml_parser(scratch_dir, monkeypatch):
+    """Reading cell by cell takes ten times as long, so it is left to sheets in another form; both agree."""
+    path = os.path.join(scratch_dir, "book.xlsx")
+    lines = [[f"A & <B{n}> ", None, "Orléans", "", "P", "Feb-2024", None, 2024, "1e2", -n / 4] for n in range(300)]
+    calls = [["A", 45266.5, None, "Done", "x", None, "P", None], ["B", "2024-01-01", None, None, 3, None, None, None]]
+    write_xlsx(path, [("DB", [list(workbooks.SALES_HEADERS), *lines]), ("Calls", [list(workbooks.CALLS_HEADERS), *calls])])
+    with monkeypatch.context() as patch:
+        patch.setattr(sheet_cells, "_read_parsed", lambda *_: pytest.fail("read by the XML parser"))
+        plain = _decoded(path)
+    assert plain[0][1] == {
+        "sheet_row": 3, "customer": "A & <B1> ", "segment": None, "city": "Orléans", "product_group": "", "product_pack": "P",
+        "month_label": "Feb-2024", "quarter_label": None, "year": "2024", "quantity": "100", "net_sales": "-0.25",
+    }
+    assert [(row["created_at"], row["duration"]) for row in plain[1]] == [("2023-12-06 12:00:00", None), ("2024-01-01", "3")]
+    # A comment is one of the things that only the XML parser reads.
+    other = os.path.join(scratch_dir, "other.xlsx")
+    with zipfile.ZipFile(path) as book, zipfile.ZipFile(other, "w") as copy:
+        for name in book.namelist():
+            copy.writestr(name, book.read(name).replace(b"<sheetData>", b"<sheetData><!-- > -->"))
+    assert _decoded(other) == plain
