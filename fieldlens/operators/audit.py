@@ -7,18 +7,28 @@ compared as exported, before any typing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlens.functions.dates import month_start_from_label, parse_call_timestamp
 from fieldlens.operators.common import as_double, exact_sum
 
 
+def _digest(columns: list[str]) -> Column:
+    """SHA-256 of a row's values, each with its length, so that only equal rows (null equal to null) share it."""
+    texts = [F.col(name).cast("string") for name in columns]
+    marked = [F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts]
+    return F.unhex(F.sha2(F.concat(*marked), 256))
+
+
 def with_repeats(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``is_repeated``; nulls count as equal. A file's rows meet in one task, at most a full sheet."""
-    row = F.struct(*[name for name in rows.columns if name != "row_seq"])
-    before = F.lag(row).over(Window.partitionBy("file_name").orderBy("row_seq"))
-    return rows.withColumn("is_repeated", before.isNotNull() & before.eqNullSafe(row))
+    """``rows`` with ``is_repeated``; nulls count as equal. A file's rows meet in one task, at most a full sheet.
+
+    Rows are compared by their digests, so that only these and the columns used later are shuffled.
+    """
+    digested = rows.withColumn("_digest", _digest([name for name in rows.columns if name not in ("row_seq", "file_name")]))
+    before = F.lag("_digest").over(Window.partitionBy("file_name").orderBy("row_seq"))
+    return digested.withColumn("is_repeated", F.coalesce(before == F.col("_digest"), F.lit(False))).drop("_digest")
 
 
 def audit_exports(workbooks: DataFrame, raw_sales: DataFrame, raw_calls: DataFrame) -> DataFrame:

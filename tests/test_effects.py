@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fieldlens.operators import audit, forecast, names, response
 from fieldlens.sources.schema import normalize_calls, normalize_sales
@@ -57,6 +58,18 @@ def test_audit_counts_rows_repeated_at_once(spark):
     }
 
 
+def test_audit_compares_rows_without_moving_their_texts(spark):
+    lines = _sales(spark, [("a", "X", "Jan-2024", "P", 5)] * 2)
+    # Equal texts in other columns, or split otherwise between two columns, make another row.
+    moved = lines.withColumn("segment", F.when(F.col("row_seq") == 1, F.lit("1:P")))
+    assert [row.is_repeated for row in audit.with_repeats(lines).orderBy("row_seq").collect()] == [False, True]
+    assert [row.is_repeated for row in audit.with_repeats(moved).orderBy("row_seq").collect()] == [False, False]
+    plan = audit.with_repeats(lines).select("file_name", "is_repeated")._jdf.queryExecution().optimizedPlan().toString()
+    window = next(line for line in plan.splitlines() if "Window [" in line)
+    below = plan[plan.index(window) + len(window) :].strip().splitlines()[0]
+    assert "named_struct" not in plan and "sha2" in below
+
+
 def test_names_match_in_any_case_and_spacing(spark):
     # Made-up names whose letters change length or shape with case.
     bought = ["Straße Apotheke", "ΟΔΟΣ Νίκης", "Café  du Port", "café du port", "café du port", "ILE ẞ", "İzmir", "Exact"]
