@@ -16,22 +16,26 @@ Null and empty texts have no pieces. A word mark in a text is taken for a space.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 WORD_MARK = "▁"
 #: Bytes that a Python worker's remembered words may take: half for the latest, half for those before them.
-REMEMBERED_BYTES = 120_000_000
+REMEMBERED_BYTES = 60_000_000
 #: Longer words aren't remembered.
 LONGEST_REMEMBERED = 100
 #: Pairs of neighbouring pieces that a Python worker remembers.
 REMEMBERED_PAIRS = 150_000
+#: Texts encoded at once, which bounds the ids held in a Python worker.
+TEXTS_AT_ONCE = 200
 
 #: No piece continues over a space that follows a letter or over a line end, so texts are encoded
 #: in parts: spaces with the word behind them, or a line end.
@@ -65,63 +69,91 @@ def read_vocabulary(path: str) -> Vocabulary:
 _ENTRY_BYTES = 180
 
 
+class _Neighbours(dict[tuple[str, str], bool]):
+    """Whether merging the characters of two pieces ends with exactly these two; found when first asked for."""
+
+    def __init__(self, scores: dict[str, float]) -> None:
+        super().__init__()
+        self._scores = scores
+
+    def __missing__(self, key: tuple[str, str]) -> bool:
+        if len(self) >= REMEMBERED_PAIRS:
+            self.clear()
+        symbols = list("".join(key))
+        while len(symbols) > 1:
+            scores = [self._scores.get(left + right, -np.inf) for left, right in zip(symbols, symbols[1:])]
+            best = max(scores)
+            if best == -np.inf:
+                break
+            place = scores.index(best)
+            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
+        stand = self[key] = symbols == [part for part in key if part]
+        return stand
+
+
 class PieceTransducer:
     """Encodes texts to piece ids and decodes them."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._pieces, self._scores = vocabulary.pieces, vocabulary.scores
+        self._pieces = vocabulary.pieces
         self._byte_ids = vocabulary.byte_ids
-        self._longest = max(map(len, self._pieces))
-        self._neighbours: dict[tuple[str, str], bool] = {}
+        self._longest, self._shorter = self._arcs()
+        self._neighbours = _Neighbours(vocabulary.scores)
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._bytes = 0
         self._spelled = {number: piece.replace(WORD_MARK, " ").encode() for piece, number in self._pieces.items()}
         self._spelled |= {number: bytes([value]) for value, number in enumerate(self._byte_ids)}
 
-    def _stand(self, before: str, piece: str) -> bool:
-        """Whether merging the characters of both ends with exactly these two pieces."""
-        key = (before, piece)
-        if key not in self._neighbours:
-            if len(self._neighbours) >= REMEMBERED_PAIRS:
-                self._neighbours.clear()
-            symbols = list(before + piece)
-            while len(symbols) > 1:
-                joined = [left + right for left, right in zip(symbols, symbols[1:])]
-                best = max(range(len(joined)), key=lambda place: self._scores.get(joined[place], -np.inf))
-                if joined[best] not in self._scores:
-                    break
-                symbols[best : best + 2] = [joined[best]]
-            self._neighbours[key] = symbols == [part for part in key if part]
-        return self._neighbours[key]
+    def _arcs(self) -> tuple[dict[str, str], dict[str, str]]:
+        """For each start of a piece the longest piece that begins it, and for each piece the next shorter one."""
+        longest, shorter = {}, {}
+        for piece in sorted(self._pieces, key=len):
+            if piece[0] not in self._pieces:
+                continue
+            arc = ""
+            for end in range(1, len(piece)):
+                start = piece[:end]
+                arc = start if start in self._pieces else arc
+                longest.setdefault(start, arc)
+            longest[piece], shorter[piece] = piece, arc
+        return longest, shorter
 
     def _shortest_path(self, text: str) -> list[int]:
-        """Piece ids of one part; an arc weighs 1, or infinitely much where it can't follow."""
-        size = len(text)
-        weight, last = [0] + [size + 1] * size, [""] * (size + 1)
-        origin: list[tuple[int, list[int]]] = [(0, [])] * (size + 1)
-        for start in range(size):
-            if weight[start] > size:
-                continue
-            if text[start] not in self._pieces:
-                written = [self._byte_ids[value] for value in text[start].encode("utf-8", "replace")]
-                weight[start + 1], last[start + 1], origin[start + 1] = weight[start] + 1, "", (start, written)
-                continue
-            for end in range(start + 1, min(size, start + self._longest) + 1):
-                piece = text[start:end]
-                number = self._pieces.get(piece)
-                if number is not None and weight[start] + 1 < weight[end] and self._stand(last[start], piece):
-                    weight[end], last[end], origin[end] = weight[start] + 1, piece, (start, [number])
-        written, place = [], size
-        while place:
-            place, ids = origin[place]
-            written.append(ids)
-        return [number for ids in reversed(written) for number in ids]
+        """Piece ids of one part.
+
+        Only one path has finite weight, to the end as to any place before it. So the longest arcs are
+        tried first, and a place from which no arc leads on is left for good.
+        """
+        pieces, longest, shorter, neighbours, size = self._pieces, self._longest, self._shorter, self._neighbours, len(text)
+        path: list[tuple[int, str, str]] = []
+        closed: set[int] = set()
+        place, before = 0, ""
+        while place < size:
+            piece, end = "", place + 1
+            while end <= size and (arc := longest.get(text[place:end])) is not None:
+                piece, end = arc, end + 1
+            is_known = piece != ""
+            while True:
+                while piece and (place + len(piece) in closed or not neighbours[before, piece]):
+                    piece = shorter[piece]
+                if piece or not (is_known or place + 1 in closed):
+                    break
+                closed.add(place)
+                place, before, piece = path.pop()
+                is_known = piece != ""
+                piece = shorter.get(piece, "")
+            path.append((place, before, piece))
+            place, before = place + (len(piece) or 1), piece
+        ids: list[int] = []
+        for place, _, piece in path:
+            ids += [pieces[piece]] if piece else [self._byte_ids[value] for value in text[place].encode("utf-8", "replace")]
+        return ids
 
     def _find(self, part: str) -> bytes:
         ids = self._older.get(part)
         if ids is None:
-            ids = np.array(self._shortest_path(part.replace(" ", WORD_MARK)), "<i4").tobytes()
+            ids = array("i", self._shortest_path(part.replace(" ", WORD_MARK))).tobytes()
         if len(part) <= LONGEST_REMEMBERED:
             self._known[part] = ids
             self._bytes += _ENTRY_BYTES + len(part) + len(ids)
@@ -156,14 +188,17 @@ def _transducer(vocabulary: Vocabulary) -> PieceTransducer:
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """Struct of the text's piece ids and whether decoding them gives the text back."""
 
-    def run(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = _transducer(vocabulary)
         for part in parts:
-            ids = [transducer.encode(text) for text in part]
-            same = [transducer.decode(found) == (text or "") for found, text in zip(ids, part)]
-            yield pd.DataFrame({"ids": ids, "decodes": same})
-
-    return F.pandas_udf(run, "ids array<int>, decodes boolean")(text)
+            for start in range(0, len(part), TEXTS_AT_ONCE):
+                texts = part[start : start + TEXTS_AT_ONCE].to_pylist()
+                ids = [transducer.encode(text) for text in texts]
+                same = [transducer.decode(found) == (text or "") for found, text in zip(ids, texts)]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array(same)], ["ids", "decodes"])
+
+    return F.arrow_udf(run, "ids array<int>, decodes boolean")(text)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:

@@ -59,6 +59,14 @@ def test_pieces_equal_the_librarys_and_decode_back(spark):
         assert row.encoded.decodes and row.back == (row.text or "")
 
 
+def test_pieces_are_found_with_few_trials():
+    transducer = pieces.PieceTransducer(pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    # Letters drawn at random for the test, so that no word is a piece.
+    text = " ".join("".join(map(chr, word)) for word in np.random.default_rng(2).integers(97, 123, (300, 12)))
+    ids = transducer.encode(text)
+    assert 2 * len(transducer._neighbours) < 3 * len(ids)
+
+
 def test_surrogates_keep_form_and_identity_and_leave_the_rest(spark):
     # All personal data and secrets below are made up for the test.
     texts = [
