@@ -32,12 +32,27 @@ from pyspark.sql import functions as F
 
 LOADED_AT_FORMAT = "dd/MM/yyyy HH:mm"
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+#: Years that a task writes side by side; it sorts only the rows of further ones.
+YEARS_AT_ONCE = 20
+
 
 def _new_version() -> str:
     # Zero-padded nanoseconds sort in time order; the suffix keeps concurrent loads apart.
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _write_by_year(sales: DataFrame, path: str) -> None:
+    """Write ``sales`` partitioned by year, without holding a task's rows to sort them by year first."""
+    spark = sales.sparkSession
+    before = spark.conf.get(_OPEN_FILES)
+    spark.conf.set(_OPEN_FILES, YEARS_AT_ONCE)
+    try:
+        sales.write.mode("errorifexists").partitionBy("year").parquet(path)
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
+
+
 def publish_snapshot(
     spark: SparkSession, sales: DataFrame, calls: DataFrame, root: str, others: dict[str, DataFrame] | None = None
 ) -> DataFrame:
@@ -49,7 +64,7 @@ def publish_snapshot(
     """
     version = _new_version()
     version_dir = f"{root}/versions/{version}"
-    sales.write.mode("errorifexists").partitionBy("year").parquet(f"{version_dir}/sales")
+    _write_by_year(sales, f"{version_dir}/sales")
     calls.write.mode("errorifexists").parquet(f"{version_dir}/calls")
     for name, table in (others or {}).items():
         table.write.mode("errorifexists").parquet(f"{version_dir}/{name}")

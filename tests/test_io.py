@@ -6,6 +6,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fieldlens.operators import effectiveness
@@ -40,6 +41,22 @@ def test_snapshot_round_trip_and_failed_load(spark, scratch_dir):
     assert snapshot.read_snapshot(spark, scratch_dir)[0].count() == 3
 
 
+def test_snapshot_writes_years_side_by_side(spark, scratch_dir, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, during, write = spark.conf.get(setting), [], DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        during.append(int(spark.conf.get(setting)))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    # More years than are written side by side: the rows of the others are sorted.
+    years = fx.sales(spark).limit(1).drop("year").crossJoin(spark.range(60).select(F.col("id").cast("int").alias("year")))
+    assert snapshot.publish_snapshot(spark, years.coalesce(1), fx.calls(spark), scratch_dir).first().sales_rows == 60
+    assert during[0] > 1 and spark.conf.get(setting) == before
+    assert sorted(row.year for row in snapshot.read_snapshot(spark, scratch_dir)[0].collect()) == list(range(60))
+
+
 def test_scorecard_csv(spark, scratch_dir):
     s, c = fx.sales(spark), fx.calls(spark)
     card = effectiveness.customer_scorecard(s, c)
