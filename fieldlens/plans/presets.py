@@ -170,13 +170,6 @@ def preset_activity_kpis(presets: DataFrame, calls: DataFrame, sales_all: DataFr
     )
 
 
-def _sales_by_preset_customer(presets: DataFrame, sales: DataFrame) -> DataFrame:
-    named = with_filter_values(sales, presets, SALES_FILTERS)
-    cells = named.groupBy(*_filter_columns(SALES_FILTERS), "customer").agg(exact_sum("net_sales").alias("s"))
-    matched = match_presets(cells, presets, SALES_FILTERS)
-    return matched.groupBy("preset_id", "customer").agg(exact_sum("s").alias("sales_total"))
-
-
 def _calls_by_preset_customer(presets: DataFrame, calls: DataFrame) -> DataFrame:
     matched = match_presets(_call_cells(presets, calls), presets, CALLS_FILTERS)
     return matched.groupBy("preset_id", "customer").agg(F.sum("n").alias("calls"))
@@ -186,36 +179,43 @@ def preset_correlation_kpis(presets: DataFrame, sales: DataFrame, calls: DataFra
     """Per preset, on its filtered sales and calls: customers analysed, those above the
     global sales per call, the global sales per call itself, and the correlation.
 
-    Sales totals and call counts per (preset, customer), the null customer
-    included, meet in one full outer join. Both the preset totals and the
-    per-customer figures are read from that join with conditional aggregates,
-    so its inputs are computed once and reused.
+    Cells of both tables are brought together by customer before presets are matched. A customer's
+    figures for every preset are then found where its cells are, so that the many pairs of preset
+    and customer are never shuffled. The preset totals come from the same cells without customers.
     """
-    s = _sales_by_preset_customer(presets, sales).withColumnRenamed("customer", "s_customer")
-    c = _calls_by_preset_customer(presets, calls).withColumnRenamed("customer", "c_customer")
-    both = s.join(
-        c.withColumnRenamed("preset_id", "c_preset"),
-        (F.col("preset_id") == F.col("c_preset")) & F.col("s_customer").eqNullSafe(F.col("c_customer")),
-        "full",
-    ).select(
-        F.coalesce(F.col("preset_id"), F.col("c_preset")).alias("preset_id"),
-        F.coalesce(F.col("s_customer"), F.col("c_customer")).alias("customer"),
-        "sales_total",
-        "calls",
+    sales_cells = (
+        with_filter_values(sales, presets, SALES_FILTERS)
+        .groupBy(*_filter_columns(SALES_FILTERS), "customer")
+        .agg(exact_sum("net_sales").alias("sales_total"))
     )
-    per_preset = both.groupBy("preset_id").agg(
-        exact_sum("sales_total").alias("all_sales"), F.sum("calls").alias("all_calls")
+    call_cells = _call_cells(presets, calls).select(*_filter_columns(CALLS_FILTERS), "customer", F.col("n").alias("calls"))
+    # Which table a cell is from counts as one more filter, set in every preset.
+    filters = (("side", "side"), *SALES_FILTERS, *CALLS_FILTERS)
+    cells = (
+        sales_cells.withColumn("_f_side", F.lit("sales"))
+        .unionByName(call_cells.withColumn("_f_side", F.lit("calls")), allowMissingColumns=True)
+        .repartition("customer")
     )
+    sides = [
+        presets.select("preset_id", F.lit(side).alias("side"), *[p for p, _ in own])
+        for side, own in (("sales", SALES_FILTERS), ("calls", CALLS_FILTERS))
+    ]
+    selections = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    # Without cells of a table its sum stays null, which tells who is missing there.
+    sums = [F.sum("sales_total").alias("sales_total"), F.sum("calls").alias("calls")]
+    both = match_presets(cells, selections, filters).groupBy("preset_id", "customer").agg(*sums)
+    totals = cells.groupBy(*_filter_columns(filters)).agg(*sums)
+    per_preset = match_presets(totals, selections, filters).groupBy("preset_id").agg(*sums)
     overall = (
         presets.select("preset_id")
         .join(per_preset, "preset_id", "left")
-        .select("preset_id", F.coalesce(ratio(F.col("all_sales"), F.col("all_calls")), F.lit(0.0)).alias("global_roi"))
+        .select("preset_id", F.coalesce(ratio(F.col("sales_total"), F.col("calls")), F.lit(0.0)).alias("global_roi"))
     )
     is_pair = F.col("customer").isNotNull() & F.col("sales_total").isNotNull() & F.col("calls").isNotNull()
     roi = round0(ratio(F.col("sales_total"), F.col("calls")))
     pair_calls = F.when(is_pair, F.col("calls").cast("double"))
     pair_sales = F.when(is_pair, F.col("sales_total").cast("double"))
-    joined = both.join(overall, "preset_id")
+    joined = both.join(F.broadcast(overall), "preset_id")
     stats = joined.groupBy("preset_id").agg(
         F.count_if(is_pair).alias("customers"),
         F.count_if(is_pair & (roi > F.col("global_roi"))).alias("above"),

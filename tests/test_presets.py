@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,3 +121,13 @@ def test_presets_meet_their_cells_by_equal_keys(inputs):
         with contextlib.redirect_stdout(plan):
             found.explain()
         assert "NestedLoop" not in plan.getvalue() and "Cartesian" not in plan.getvalue()
+
+
+def test_correlation_shuffles_no_pairs_of_preset_and_customer(spark, inputs, scratch_dir):
+    views, s, c = inputs
+    # Spark knows the size of a stored table and sends a small one to every task.
+    views.write.parquet(f"{scratch_dir}/presets")
+    found = presets.preset_correlation_kpis(spark.read.parquet(f"{scratch_dir}/presets"), s, c)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(customer#" in plan
+    assert not re.search(r"hashpartitioning\([^)]*preset[^)]*customer#", plan)
