@@ -34,6 +34,8 @@ REMEMBERED_BYTES = 60_000_000
 LONGEST_REMEMBERED = 100
 #: Pairs of neighbouring pieces that a Python worker remembers.
 REMEMBERED_PAIRS = 150_000
+#: Characters at which the search for the longest start of a piece begins.
+USUAL_START = 4
 #: Texts encoded at once, which bounds the ids held in a Python worker.
 TEXTS_AT_ONCE = 200
 
@@ -69,27 +71,76 @@ def read_vocabulary(path: str) -> Vocabulary:
 _ENTRY_BYTES = 180
 
 
-class _Neighbours(dict[tuple[str, str], bool]):
-    """Whether merging the characters of two pieces ends with exactly these two; found when first asked for."""
+class _Merges(dict[str, tuple[str, str] | None]):
+    """The two parts that merging joins last into a piece; found when first asked for.
+
+    None for pieces that merging never makes, or not in the order of their scores.
+    """
 
     def __init__(self, scores: dict[str, float]) -> None:
         super().__init__()
         self._scores = scores
 
-    def __missing__(self, key: tuple[str, str]) -> bool:
-        if len(self) >= REMEMBERED_PAIRS:
-            self.clear()
-        symbols = list("".join(key))
+    def merged(self, text: str) -> tuple[list[str], tuple[str, str] | None]:
+        """What merging leaves of a text, and the last two symbols joined if no merge outdid an earlier one."""
+        symbols, last, before, in_order = list(text), None, np.inf, True
         while len(symbols) > 1:
             scores = [self._scores.get(left + right, -np.inf) for left, right in zip(symbols, symbols[1:])]
             best = max(scores)
             if best == -np.inf:
                 break
             place = scores.index(best)
+            last = symbols[place], symbols[place + 1]
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        stand = self[key] = symbols == [part for part in key if part]
+            in_order, before = in_order and best <= before, best
+        return symbols, last if in_order else None
+
+    def __missing__(self, piece: str) -> tuple[str, str] | None:
+        symbols, last = self.merged(piece)
+        found = self[piece] = last if symbols == [piece] else None
+        return found
+
+
+class _Neighbours(dict[tuple[str, str], bool]):
+    """Whether merging the characters of two pieces ends with exactly these two; found when first asked for."""
+
+    def __init__(self, scores: dict[str, float]) -> None:
+        super().__init__()
+        self._scores = scores
+        self._merges = _Merges(scores)
+
+    def __missing__(self, key: tuple[str, str]) -> bool:
+        if len(self) >= REMEMBERED_PAIRS:
+            self.clear()
+        left, right = key
+        if all(len(piece) == 1 or piece and self._merges[piece] for piece in key):
+            stand = self._stay_apart(left, right)
+        else:
+            stand = self._merges.merged(left + right)[0] == [piece for piece in key if piece]
+        self[key] = stand
         return stand
 
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether no merge joins symbols across the border of two pieces.
+
+        Merges are taken back from the last to the first. Symbols that meet at the border are joined
+        if their score beats that of the merge that takes one of them away; of equal ones the left comes first.
+        """
+        scores, merges = self._scores, self._merges
+        limit, is_left_first = -np.inf, False
+        while True:
+            joined = scores.get(left + right)
+            if joined is not None and (joined > limit or joined == limit and is_left_first):
+                return False
+            of_left = scores[left] if len(left) > 1 else np.inf
+            of_right = scores[right] if len(right) > 1 else np.inf
+            if of_left < of_right:
+                limit, is_left_first, left = of_left, False, merges[left][1]
+            elif len(right) > 1:
+                limit, is_left_first, right = of_right, True, merges[right][0]
+            else:
+                return True
+
 
 class PieceTransducer:
     """Encodes texts to piece ids and decodes them."""
@@ -104,6 +155,7 @@ class PieceTransducer:
         self._bytes = 0
         self._spelled = {number: piece.replace(WORD_MARK, " ").encode() for piece, number in self._pieces.items()}
         self._spelled |= {number: bytes([value]) for value, number in enumerate(self._byte_ids)}
+        self._spellings = pa.array([self._spelled.get(number) for number in range(max(self._spelled) + 1)], pa.binary())
 
     def _arcs(self) -> tuple[dict[str, str], dict[str, str]]:
         """For each start of a piece the longest piece that begins it, and for each piece the next shorter one."""
@@ -130,9 +182,13 @@ class PieceTransducer:
         closed: set[int] = set()
         place, before = 0, ""
         while place < size:
-            piece, end = "", place + 1
-            while end <= size and (arc := longest.get(text[place:end])) is not None:
-                piece, end = arc, end + 1
+            # Starts of pieces are starts of longer ones, so the search may begin at a usual length.
+            piece, end = "", min(place + USUAL_START, size)
+            while end > place and (piece := longest.get(text[place:end], "")) == "":
+                end -= 1
+            if end == place + USUAL_START:
+                while end < size and (arc := longest.get(text[place : end + 1])) is not None:
+                    piece, end = arc, end + 1
             is_known = piece != ""
             while True:
                 while piece and (place + len(piece) in closed or not neighbours[before, piece]):
@@ -168,6 +224,13 @@ class PieceTransducer:
         known, find = self._known.get, self._find
         return np.frombuffer(b"".join([known(part) or find(part) for part in _PARTS.findall(" " + text.replace(WORD_MARK, " "))]), "<i4")
 
+    def decodes(self, ids: np.ndarray, text: str | None) -> bool:
+        """Whether decoding the ids gives the text."""
+        # The bytes of pieces taken one after the other lie side by side.
+        spelled = self._spellings.take(pa.array(ids)).buffers()[2]
+        is_same = spelled is not None and spelled.to_pybytes()[1:] == (text or "").encode("utf-8", "replace")
+        return is_same or self.decode(ids) == (text or "")
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the space put in front when encoding."""
         spelled = self._spelled
@@ -194,7 +257,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
             for start in range(0, len(part), TEXTS_AT_ONCE):
                 texts = part[start : start + TEXTS_AT_ONCE].to_pylist()
                 ids = [transducer.encode(text) for text in texts]
-                same = [transducer.decode(found) == (text or "") for found, text in zip(ids, texts)]
+                same = [transducer.decodes(found, text) for found, text in zip(ids, texts)]
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array(same)], ["ids", "decodes"])
 

@@ -67,6 +67,24 @@ def test_pieces_are_found_with_few_trials():
     assert 2 * len(transducer._neighbours) < 3 * len(ids)
 
 
+def test_pieces_stand_apart_as_in_the_library_without_merging_each_pair():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, vocabulary, lookups = SentencePieceProcessor(model_file=path), pieces.read_vocabulary(path), []
+
+    class Counted(dict):
+        def get(self, *key):
+            lookups.append(key)
+            return super().get(*key)
+
+    neighbours = pieces._Neighbours(Counted(vocabulary.scores))
+    words = [piece for piece in vocabulary.pieces if len(piece) > 7 and piece.isascii() is False and piece[1:].isalpha()][:60]
+    pairs = [(left, right[1:]) for left in words for right in words if right[1:] in vocabulary.pieces]
+    pairs += [(left, right) for left in words for right in ("s", "ing", "ation", "er")]
+    for left, right in pairs * 2:
+        assert neighbours[left, right] == (model.encode(left[1:] + right, out_type=str) == [left, right])
+    assert len(pairs) > 200 and len(lookups) < 60 * len(pairs)
+
+
 def test_surrogates_keep_form_and_identity_and_leave_the_rest(spark):
     # All personal data and secrets below are made up for the test.
     texts = [
