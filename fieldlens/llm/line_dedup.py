@@ -66,6 +66,18 @@ def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.r_[starts, len(values)].astype(np.int32)), pa.array(values))
 
 
+def _packed(words: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The 32-bit hashes from each start to the next as bytes, which Spark copies whole instead of one by one."""
+    ends = (4 * np.r_[starts, len(words)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(words)])
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All hashes of packed words, one row's after the other, and how many each row has."""
+    ends = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1]
+    return np.frombuffer(packed.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(np.uint32), np.diff(ends).astype(np.int64) // 4
+
+
 def _described(lines: list[str], doc: np.ndarray, place: np.ndarray, ranks: np.ndarray) -> pa.RecordBatch:
     """One row per line, each of which has words; see :func:`_lines`."""
     found = hash_words(lines)
@@ -80,13 +92,13 @@ def _described(lines: list[str], doc: np.ndarray, place: np.ndarray, ranks: np.n
         "doc_id": pa.array(doc[line[first]].astype(np.int64)),
         "line": pa.array(place[line[first]].astype(np.int32)),
         "digest": pa.array(mix(np.add.reduceat(mix(key << np.uint64(20)), first)).view(np.int64)),
-        "words": _lists(key.astype(np.uint32).view(np.int32), first),
+        "words": _packed(key.astype(np.uint32), first),
     }
     return pa.RecordBatch.from_pydict(columns)
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Every line with words: its distinct words as 32-bit hashes, from rare to common."""
+    """Every line with words: its distinct words as packed 32-bit hashes, from rare to common."""
     ranks = np.argsort(np.argsort(_word_counts(documents), kind="stable"), kind="stable").astype(np.uint64)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +114,7 @@ def _lines(documents: DataFrame) -> DataFrame:
                 for start, end in batches_of(lines, BATCH_CHARS):
                     yield _described(lines[start:end], doc[start:end], place[start:end], ranks)
 
-    schema = "doc_id long, line int, digest long, words array<int>"
+    schema = "doc_id long, line int, digest long, words binary"
     return documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(split, schema)
 
 
@@ -118,10 +130,9 @@ def _classes(lines: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            lists = batch.column("words")
-            word, size = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+            word, size = _unpacked(batch.column("words"))
             first = np.cumsum(size) - size
-            mixed = mix(word.view(np.uint32).astype(np.uint64) + np.uint64(1))
+            mixed = mix(word.astype(np.uint64) + np.uint64(1))
             slot = np.uint64(1) << (mixed & np.uint64(63))
             is_high = (mixed & np.uint64(64)).astype(bool)
             low = np.bitwise_xor.reduceat(np.where(is_high, np.uint64(0), slot), first)
@@ -136,7 +147,7 @@ def _classes(lines: DataFrame, percent: int) -> DataFrame:
                 "low": pa.array(low.view(np.int64)),
                 "high": pa.array(high.view(np.int64)),
                 "picks": _lists(picks.view(np.int64).reshape(-1), np.arange(len(first)) * PICKS),
-                "prefix": _lists(word[in_prefix], starts),
+                "prefix": _lists(word[in_prefix].view(np.int32), starts),
             }
             yield pa.RecordBatch.from_pydict(columns)
 
@@ -185,10 +196,20 @@ def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
 
     # Both joins read the same rows by the same key, so that Spark shuffles the words once.
     found = pairs.join(words.alias("later_words"), at("later")).join(words.alias("earlier_words"), at("earlier"))
-    left, right = F.col("later_words.words"), F.col("earlier_words.words")
-    common = F.size(F.array_intersect(left, right))
-    joint = F.size(left) + F.size(right) - common
-    return found.where(common * 100 >= joint * percent).select("later").distinct()
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            (left, n_left), (right, n_right) = _unpacked(batch.column("left")), _unpacked(batch.column("right"))
+            pair = np.arange(batch.num_rows) << 32
+            common = np.intersect1d(np.repeat(pair, n_left) | left, np.repeat(pair, n_right) | right)
+            common = np.bincount(common >> 32, minlength=len(pair))
+            is_match = common * 100 >= (n_left + n_right - common) * percent
+            yield batch.select(["doc_id", "line"]).filter(pa.array(is_match))
+
+    both = found.select("later.*", F.col("later_words.words").alias("left"), F.col("earlier_words.words").alias("right"))
+    return both.mapInArrow(match, "doc_id long, line int").distinct()
 
 
 def remove_repeated_lines(documents: DataFrame, work_dir: str, percent: int = PERCENT) -> DataFrame:
@@ -204,7 +225,7 @@ def remove_repeated_lines(documents: DataFrame, work_dir: str, percent: int = PE
     heads = picked.groupBy("pick").agg(F.min(F.struct(*known)).alias("head"), F.count("*").alias("lines"))
     heads = heads.where("lines > 1").select("pick", "head.*")
     pairs = written(_candidates(picked, heads, "pick", percent), f"{work_dir}/pairs-head")
-    matched = written(_verified(pairs, lines, percent).select("later.*"), f"{work_dir}/matched-head")
+    matched = written(_verified(pairs, lines, percent), f"{work_dir}/matched-head")
 
     sign = F.when(F.col("settled"), -1).otherwise(1).alias("sign")
     settled = matched.distinct().withColumn("settled", F.lit(True))
@@ -217,7 +238,7 @@ def remove_repeated_lines(documents: DataFrame, work_dir: str, percent: int = PE
         entries = entries.select("word", ((F.col("size") - F.col("place")) * F.col("sign")).alias("left"), *known)
         written(_candidates(entries, entries, "word", percent), f"{work_dir}/pairs/part={part}")
     pairs = documents.sparkSession.read.parquet(f"{work_dir}/pairs").select("later", "earlier").distinct()
-    matched = written(matched.union(_verified(pairs, lines, percent).select("later.*")), f"{work_dir}/matched")
+    matched = written(matched.union(_verified(pairs, lines, percent)), f"{work_dir}/matched")
 
     found = matched.distinct().withColumn("matched", F.lit(True))
     verdicts = classes.select("digest", "doc_id", "line", "copies").join(found, ["doc_id", "line"], "left")

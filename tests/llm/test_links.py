@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -179,3 +180,16 @@ def test_empty_tables(spark, scratch_dir):
     assert text_links.near_duplicates(texts, f"{scratch_dir}/a").count() == 0
     assert line_dedup.remove_repeated_lines(texts, f"{scratch_dir}/b").count() == 0
     assert vector_links.near_duplicates(vectors, f"{scratch_dir}/c").count() == 0
+
+
+def test_words_of_lines_travel_as_bytes_and_match_from_the_asked_share_on(spark):
+    # Lines made up for the test: the second shares 4 of 5 joint words with the first, the third 3 of 5.
+    texts = [(1, "one two three four five"), (2, "five four three two"), (3, "one two three")]
+    lines = line_dedup._lines(spark.createDataFrame(texts, "doc_id long, text string")).cache()
+    assert dict(lines.dtypes)["words"] == "binary"
+    packed = pa.array([bytes(row.words) for row in lines.orderBy("doc_id").collect()])
+    words, sizes = line_dedup._unpacked(packed[1:])
+    assert sizes.tolist() == [4, 3] and len(words) == 7
+    pairs = spark.createDataFrame([((2, 0), (1, 0)), ((3, 0), (1, 0))], "later struct<doc_id: long, line: int>, earlier struct<doc_id: long, line: int>")
+    assert [row.doc_id for row in line_dedup._verified(pairs, lines, 80).collect()] == [2]
+    lines.unpersist()
