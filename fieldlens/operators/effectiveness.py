preset_visit_pressure: count calls once for presets with equal calls filters

Symptom: preset_visit_pressure spilled to disk on large tables: 15,800 MB from memory (1,524 MB on disk) on 70 million sales lines and 14 million calls with 60 presets.
Evidence: 13,598 MB of that came from the stage that pairs every customer's calls with every preset. On a tenth of the rows that join made 16.5 million rows, and its stage wrote 139 of the 336 MB shuffled.
Fix: Calls are matched once for all presets that share their month and status filters, and each preset looks its counts up there. A cell of calls is then paired at most once per pattern of calls filters, however many presets there are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1810 -> 963 s, shuffle 4.13 -> 1.75 GB, spill 1.93 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 77 -> 19 s, peak JVM execution memory of a task 927 -> 470 MB; at 6 GB of input CPU 8845 -> 5238 s, shuffle 27.43 -> 15.66 GB, spill 11.06 -> 0.00 GB, read 4.00 -> 4.00 GB, longest task 291 -> 24 s, peak JVM execution memory of a task 1577 -> 738 MB; with hot keys, at 1 GB of input CPU 1700 -> 920 s, shuffle 3.98 -> 1.60 GB, spill 1.94 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 64 -> 25 s, peak JVM execution memory of a task 927 -> 436 MB.

@@ -330,7 +330,9 @@ def visit_pressure(sales: DataFrame, calls: DataFrame, segment: str | None = Non
 
 def growth_with_calls(sums: DataFrame, call_counts: DataFrame, *group: str) -> DataFrame:
     """Attach each customer's calls (0 when none) and ``round1`` growth from ``last_total`` and
-    ``prev_total`` (0 when ``prev_total <= 0``) to per (group, segment, customer) sums."""
+    ``prev_total`` (0 when ``prev_total <= 0``) to per (group, segment, customer) sums.
+
+    ``call_counts`` has ``calls`` per customer and any further columns of ``sums``."""
     growth = F.when(
         F.col("prev_total") > 0,
         round1(
@@ -339,7 +341,7 @@ def growth_with_calls(sums: DataFrame, call_counts: DataFrame, *group: str) -> D
             * F.lit(100.0)
         ),
     ).otherwise(F.lit(0.0))
-    joined = sums.join(call_counts, [*group, "customer"], "left")
+    joined = sums.join(call_counts, [name for name in call_counts.columns if name != "calls"], "left")
     return joined.select(
         *group,
         "segment",

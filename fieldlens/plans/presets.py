@@ -170,9 +170,22 @@ def preset_activity_kpis(presets: DataFrame, calls: DataFrame, sales_all: DataFr
     )
 
 
-def _calls_by_preset_customer(presets: DataFrame, calls: DataFrame) -> DataFrame:
-    matched = match_presets(_call_cells(presets, calls), presets, CALLS_FILTERS)
-    return matched.groupBy("preset_id", "customer").agg(F.sum("n").alias("calls"))
+def _first_alike(presets: DataFrame, filters: tuple[tuple[str, str], ...]) -> DataFrame:
+    """Per ``preset_id``, as ``first_id``, the smallest id of the presets with the same values of ``filters``."""
+    # An id on several rows selects by all of them, so it is only like ids with the same rows.
+    values = F.sort_array(F.collect_list(F.struct(*[p for p, _ in filters])))
+    selections = presets.groupBy("preset_id").agg(values.alias("values"))
+    return selections.select("preset_id", F.min("preset_id").over(Window.partitionBy("values")).alias("first_id"))
+
+
+def _calls_by_preset_customer(presets: DataFrame, calls: DataFrame, alike: DataFrame) -> DataFrame:
+    """Calls per customer and ``first_id``, which stands for all presets ``alike`` in their calls filters.
+
+    However many presets there are, a cell of calls is counted at most once per pattern of calls filters.
+    """
+    firsts = presets.join(alike.where(F.col("preset_id") == F.col("first_id")), "preset_id", "left_semi")
+    matched = match_presets(_call_cells(presets, calls), firsts, CALLS_FILTERS)
+    return matched.groupBy(F.col("preset_id").alias("first_id"), "customer").agg(F.sum("n").alias("calls"))
 
 
 def preset_correlation_kpis(presets: DataFrame, sales: DataFrame, calls: DataFrame) -> DataFrame:
@@ -270,5 +283,6 @@ def preset_visit_pressure(presets: DataFrame, sales: DataFrame, calls: DataFrame
         exact_sum(F.when(F.col("is_last"), F.col("s"))).alias("last_total"),
         exact_sum(F.when(~F.col("is_last"), F.col("s"))).alias("prev_total"),
     )
-    call_counts = _calls_by_preset_customer(presets, calls.where(F.col("customer").isNotNull()))
-    return growth_with_calls(sums, call_counts, "preset_id")
+    alike = _first_alike(presets, CALLS_FILTERS)
+    call_counts = _calls_by_preset_customer(presets, calls.where(F.col("customer").isNotNull()), alike)
+    return growth_with_calls(sums.join(alike, "preset_id"), call_counts, "preset_id")

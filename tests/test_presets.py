@@ -123,6 +123,45 @@ def test_presets_meet_their_cells_by_equal_keys(inputs):
         assert "NestedLoop" not in plan.getvalue() and "Cartesian" not in plan.getvalue()
 
 
+def _calls_matched(monkeypatch, report, *tables) -> int:
+    """Rows that ``report`` gets from matching calls with presets."""
+    found, match = [], presets.match_presets
+
+    def match_and_note(cells, views, filters):
+        matched = match(cells, views, filters)
+        found.extend([matched] if filters is presets.CALLS_FILTERS else [])
+        return matched
+
+    with monkeypatch.context() as patch:
+        patch.setattr(presets, "match_presets", match_and_note)
+        report(*tables)
+    return sum(matched.count() for matched in found)
+
+
+def test_visit_pressure_counts_calls_once_for_equal_calls_filters(inputs, monkeypatch):
+    p, s, c = inputs
+    twins = p.union(p.withColumn("preset_id", F.col("preset_id") + 100))
+    alone = _calls_matched(monkeypatch, presets.preset_visit_pressure, p, s, c)
+    assert 0 < alone == _calls_matched(monkeypatch, presets.preset_visit_pressure, twins, s, c)
+
+
+def _with_repeated_id(spark):
+    """Preset 3 stands on two rows: once as preset 1, once as preset 2."""
+    unset = [None] * 7
+    rows = [(1, "all", *unset, None, None, None), (2, "done", *unset, None, "Done", None)]
+    return spark.createDataFrame([*rows, *[(3, *row[1:]) for row in rows]], PRESET_COLUMNS)
+
+
+def test_visit_pressure_of_a_repeated_preset_id_adds_its_calls(spark, inputs):
+    _, s, c = inputs
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in presets.preset_visit_pressure(_with_repeated_id(spark), s, c).collect()}
+    customers = [key[1:] for key in found if key[0] == 1]
+    assert len(found) == 3 * len(customers) > 0
+    for key in customers:
+        (every, growth), (done, _) = found[1, *key], found[2, *key]
+        assert found[3, *key] == (every + done, growth)
+
+
 def test_correlation_shuffles_no_pairs_of_preset_and_customer(spark, inputs, scratch_dir):
     views, s, c = inputs
     # Spark knows the size of a stored table and sends a small one to every task.
