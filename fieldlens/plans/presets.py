preset_activity_kpis: compute call figures once for presets with equal calls filters

Symptom: preset_activity_kpis spilled 19,802 MB from memory (2,665 MB on disk) on 14 million calls, 70 million sales lines and 60 presets.
Evidence: All of it came from the stage that pairs every called customer with every preset to count distinct customers. On a tenth of the rows that join made 16.5 million rows from 432,449 cells, and its stage wrote 203 of the 225 MB shuffled.
Fix: The figures are computed once for all presets that share their month and status filters, then joined to each of these presets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1249 -> 313 s, shuffle 4.07 -> 0.50 GB, spill 3.26 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 77 -> 8 s, peak JVM execution memory of a task 1015 -> 252 MB; at 6 GB of input CPU 6053 -> 928 s, shuffle 21.23 -> 2.87 GB, spill 19.04 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 379 -> 20 s, peak JVM execution memory of a task 1711 -> 872 MB; with hot keys, at 1 GB of input CPU 1251 -> 297 s, shuffle 4.07 -> 0.49 GB, spill 3.26 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 79 -> 8 s, peak JVM execution memory of a task 1015 -> 252 MB.

@@ -135,11 +135,29 @@ def _call_cells(presets: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
+def _first_alike(presets: DataFrame, filters: tuple[tuple[str, str], ...]) -> DataFrame:
+    """Per ``preset_id``, as ``first_id``, the smallest id of the presets with the same values of ``filters``."""
+    # An id on several rows selects by all of them, so it is only like ids with the same rows.
+    values = F.sort_array(F.collect_list(F.struct(*[p for p, _ in filters])))
+    selections = presets.groupBy("preset_id").agg(values.alias("values"))
+    return selections.select("preset_id", F.min("preset_id").over(Window.partitionBy("values")).alias("first_id"))
+
+
+def _match_calls(presets: DataFrame, calls: DataFrame, alike: DataFrame) -> DataFrame:
+    """Cells of calls per ``first_id``, which stands for all presets ``alike`` in their calls filters.
+
+    However many presets there are, a cell is paired at most once per pattern of calls filters.
+    """
+    firsts = presets.join(alike.where(F.col("preset_id") == F.col("first_id")), "preset_id", "left_semi")
+    matched = match_presets(_call_cells(presets, calls), firsts, CALLS_FILTERS)
+    return matched.withColumnRenamed("preset_id", "first_id")
+
+
 def preset_activity_kpis(presets: DataFrame, calls: DataFrame, sales_all: DataFrame) -> DataFrame:
     """Per preset over its filtered calls: calls, called customers, coverage of all sales
     customers (sales filters do not apply) and call durations."""
-    matched = match_presets(_call_cells(presets, calls), presets, CALLS_FILTERS)
-    per_preset = matched.groupBy("preset_id").agg(
+    alike = _first_alike(presets, CALLS_FILTERS)
+    per_selection = _match_calls(presets, calls, alike).groupBy("first_id").agg(
         F.sum("n").alias("calls"),
         F.count_distinct("customer").alias("called_customers"),
         F.sum("dsum").alias("dsum"),
@@ -148,7 +166,8 @@ def preset_activity_kpis(presets: DataFrame, calls: DataFrame, sales_all: DataFr
     customers = sales_all.agg(F.count_distinct("customer").alias("customers"))
     out = (
         presets.select("preset_id")
-        .join(per_preset, "preset_id", "left")
+        .join(alike, "preset_id", "left")
+        .join(per_selection, "first_id", "left")
         .crossJoin(F.broadcast(customers))
         .select(
             "preset_id",
@@ -170,22 +189,8 @@ def preset_activity_kpis(presets: DataFrame, calls: DataFrame, sales_all: DataFr
     )
 
 
-def _first_alike(presets: DataFrame, filters: tuple[tuple[str, str], ...]) -> DataFrame:
-    """Per ``preset_id``, as ``first_id``, the smallest id of the presets with the same values of ``filters``."""
-    # An id on several rows selects by all of them, so it is only like ids with the same rows.
-    values = F.sort_array(F.collect_list(F.struct(*[p for p, _ in filters])))
-    selections = presets.groupBy("preset_id").agg(values.alias("values"))
-    return selections.select("preset_id", F.min("preset_id").over(Window.partitionBy("values")).alias("first_id"))
-
-
 def _calls_by_preset_customer(presets: DataFrame, calls: DataFrame, alike: DataFrame) -> DataFrame:
-    """Calls per customer and ``first_id``, which stands for all presets ``alike`` in their calls filters.
-
-    However many presets there are, a cell of calls is counted at most once per pattern of calls filters.
-    """
-    firsts = presets.join(alike.where(F.col("preset_id") == F.col("first_id")), "preset_id", "left_semi")
-    matched = match_presets(_call_cells(presets, calls), firsts, CALLS_FILTERS)
-    return matched.groupBy(F.col("preset_id").alias("first_id"), "customer").agg(F.sum("n").alias("calls"))
+    return _match_calls(presets, calls, alike).groupBy("first_id", "customer").agg(F.sum("n").alias("calls"))
 
 
 def preset_correlation_kpis(presets: DataFrame, sales: DataFrame, calls: DataFrame) -> DataFrame:

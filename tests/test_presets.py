@@ -138,11 +138,20 @@ def _calls_matched(monkeypatch, report, *tables) -> int:
     return sum(matched.count() for matched in found)
 
 
+def _with_twins(p):
+    return p.union(p.withColumn("preset_id", F.col("preset_id") + 100))
+
+
 def test_visit_pressure_counts_calls_once_for_equal_calls_filters(inputs, monkeypatch):
     p, s, c = inputs
-    twins = p.union(p.withColumn("preset_id", F.col("preset_id") + 100))
     alone = _calls_matched(monkeypatch, presets.preset_visit_pressure, p, s, c)
-    assert 0 < alone == _calls_matched(monkeypatch, presets.preset_visit_pressure, twins, s, c)
+    assert 0 < alone == _calls_matched(monkeypatch, presets.preset_visit_pressure, _with_twins(p), s, c)
+
+
+def test_activity_counts_calls_once_for_equal_calls_filters(inputs, monkeypatch):
+    p, s, c = inputs
+    alone = _calls_matched(monkeypatch, presets.preset_activity_kpis, p, c, s)
+    assert 0 < alone == _calls_matched(monkeypatch, presets.preset_activity_kpis, _with_twins(p), c, s)
 
 
 def _with_repeated_id(spark):
@@ -162,6 +171,16 @@ def test_visit_pressure_of_a_repeated_preset_id_adds_its_calls(spark, inputs):
         assert found[3, *key] == (every + done, growth)
 
 
+def test_activity_of_a_repeated_preset_id_adds_its_calls(spark, inputs):
+    _, s, c = inputs
+    found = presets.preset_activity_kpis(_with_repeated_id(spark), c, s).collect()
+    every, done, *repeated = sorted(found, key=lambda row: row.preset_id)
+    assert [row.preset_id for row in repeated] == [3, 3] and repeated[0] == repeated[1]
+    assert repeated[0].calls == every.calls + done.calls
+    assert repeated[0].called_customers == every.called_customers
+    assert repeated[0].total_minutes == int(160.5 + 155)
+
+
 def test_correlation_shuffles_no_pairs_of_preset_and_customer(spark, inputs, scratch_dir):
     views, s, c = inputs
     # Spark knows the size of a stored table and sends a small one to every task.
