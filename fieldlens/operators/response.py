sales_after_presentation: compare months within the join, shuffle each table's rows less often

Symptom: sales_after_presentation wrote 439 MB and read 478 MB of shuffle for 7 million sales lines and 1.4 million calls, an input of 0.07 GB.
Evidence: Each presentation was repeated for the six months around it before it was shuffled to its customer's sales. Sales per customer, product and month were computed and shuffled twice (107 MB each), the second time only for the market's totals, and so were the presentations.
Fix: Presentations meet sales by customer and product, and the months are compared in that join. The market is summed from the lines, of which few rows leave each task. The same null check everywhere lets the uses of the presentations share one shuffle.
Effect: at 1 GB of input CPU 1600 -> 1340 s, shuffle 5.06 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.69 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 504 -> 470 MB; at 6 GB of input CPU 8563 -> 6757 s, shuffle 30.51 -> 19.96 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 4.14 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 571 -> 503 MB; with hot keys, at 1 GB of input CPU 1849 -> 1146 s, shuffle 4.76 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.68 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 487 -> 436 MB.

@@ -85,30 +85,30 @@ def sales_after_presentation(sales: DataFrame, calls: DataFrame, around: int = M
     named = calls.where("customer is not null and month_start is not null").select(
         "customer", "month_start", F.explode(F.array("product_1", "product_2", "product_3")).alias("named")
     )
-    presented = named.where("named is not null").select("customer", "month_start", _product(F.col("named")).alias("product")).distinct()
+    # Left to the joins below, the null check would differ between uses, which then couldn't share a shuffle.
+    presented = named.select("customer", "month_start", _product(F.col("named")).alias("product")).where("product is not null").distinct()
     inside = (F.add_months("month_start", -around) >= F.col("first")) & (F.add_months("month_start", around) <= F.col("last"))
     counted = presented.join(buyers, "customer", "left_semi").join(F.broadcast(span), inside).drop("first", "last")
 
-    offsets = F.array(*[F.lit(offset) for offset in range(-around, around + 1) if offset])
-
     def sides(amount: Column, before: str, after: str) -> list[Column]:
-        is_before = F.col("offset") < 0
+        is_before = F.col("sold") < F.col("month_start")
         return [exact_sum(F.when(is_before, amount)).alias(before), exact_sum(F.when(~is_before, amount)).alias(after)]
 
-    def spread(rows: DataFrame) -> DataFrame:
-        """One row per month around each presentation."""
-        around_it = rows.select("*", F.explode(offsets).alias("offset"))
-        return around_it.withColumn("month_start", F.add_months("month_start", F.col("offset")))
-
-    cells = dated.groupBy("customer", "product", "month_start").agg(exact_sum("net_sales").alias("net_sales"))
-    own = spread(counted).join(cells, ["customer", "product", "month_start"]).groupBy("product").agg(
+    # Months are compared within the join, so that no row is shuffled once per month around it.
+    sold_around = (F.col("sold") != F.col("month_start")) & F.col("sold").between(
+        F.add_months("month_start", -around), F.add_months("month_start", around)
+    )
+    sales_by_month = dated.withColumnRenamed("month_start", "sold")
+    cells = sales_by_month.groupBy("customer", "product", "sold").agg(exact_sum("net_sales").alias("net_sales"))
+    own = counted.join(cells, ["customer", "product"]).where(sold_around).groupBy("product").agg(
         *sides(F.col("net_sales"), "before", "after")
     )
     # A month's presentations of a product share its market, which is summed once and weighted.
     per_month = counted.groupBy("product", "month_start").agg(F.count("*").alias("presentations"))
-    market = cells.groupBy("product", "month_start").agg(exact_sum("net_sales").alias("net_sales"))
+    # Summed from the lines, few rows leave each task; the cells would be shuffled again for it.
+    market = sales_by_month.groupBy("product", "sold").agg(exact_sum("net_sales").alias("net_sales"))
     weighted = F.col("net_sales") * F.col("presentations")
-    everyone = spread(per_month).join(market, ["product", "month_start"]).groupBy("product").agg(
+    everyone = per_month.join(market, "product").where(sold_around).groupBy("product").agg(
         *sides(weighted, "market_before", "market_after")
     )
     totals = per_month.groupBy("product").agg(F.sum("presentations").alias("presentations"))

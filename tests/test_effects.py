@@ -142,6 +142,41 @@ def test_sales_after_presentation_on_worked_values(spark):
     assert by_product["UNSOLD"] == (1, 0.0, 0.0, 0.0, 0.0, None) and len(by_product) == 2
 
 
+def test_sales_after_presentation_equals_a_loop_over_presentations(spark):
+    rng = random.Random(5)
+    customers, products = ["A", "B", "C", None], ["P", " q", "Q", None]
+    lines = [("a", rng.choice(customers), _label(rng.randrange(16)), rng.choice(products), rng.choice([None, -3, 10, 25])) for _ in range(150)]
+    lines += lines[:20] + [("a", "undated", None, "P", 70), ("a", "A", _label(0), None, 1), ("a", "A", _label(15), None, 1)]
+    who_is_called = [*customers, "undated", "prospect"]
+    calls = [("a", rng.choice(who_is_called), rng.choice([str(MONTHS[rng.randrange(16)]), None]), [rng.choice(["p ", "Q", "R", None])]) for _ in range(60)]
+    calls += calls[:10]
+    found = response.sales_after_presentation(normalize_sales(_sales(spark, lines)), normalize_calls(_calls(spark, calls))).collect()
+
+    sold = [(who, MONTHS.index(datetime.datetime.strptime(label, "%b-%Y").date()), (product or "").strip().upper(), amount or 0) for _, who, label, product, amount in lines if label]
+    presented = {(who, MONTHS.index(datetime.date.fromisoformat(day)), names[0].strip().upper()) for _, who, day, names in calls if who in ("A", "B", "C") and day and names[0]}
+    expected = {}
+    for who, month, product in presented:
+        if 3 <= month <= 12:
+            sums = expected.setdefault(product, [0] * 5)
+            sums[0] += 1
+            for buyer, at, name, amount in sold:
+                if name == product and 0 < abs(at - month) <= 3:
+                    side = 1 if at < month else 2
+                    sums[side] += amount if buyer == who else 0
+                    sums[side + 2] += amount
+    assert set(expected) == {"P", "Q", "R"}
+    assert {row.product: list(row)[1:6] for row in found} == expected
+
+
+def test_sales_after_presentation_moves_few_rows(spark):
+    line, call = ("a", "A", _label(3), "P", 1), ("a", "A", str(MONTHS[3]), ["P"])
+    found = response.sales_after_presentation(normalize_sales(_sales(spark, [line])), normalize_calls(_calls(spark, [call])))
+    steps = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    # Presentations aren't repeated for each month around them, and only one sum is kept per customer.
+    assert all("product_1" in step for step in steps if "Generate" in step)
+    assert len([step for step in steps if "Aggregate [customer" in step and "sum(net_sales" in step]) == 1
+
+
 def test_forecast_beats_repeating_the_last_quarter(spark):
     rng = random.Random(12)
     levels = {f"C{number}": rng.uniform(50, 5000) for number in range(150)}
